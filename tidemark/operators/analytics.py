@@ -72,7 +72,7 @@ def series_change(daily: DataFrame, since, keys=KEYS, time: str = "date") -> Dat
     """Change from the previous row and from the first row on or after ``since``."""
     rows = daily.where(F.col(time) >= _date(since))
     w = Window.partitionBy(*keys).orderBy(time)
-    first = F.first("value").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedPreceding))
+    first = F.first("value").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return rows.select(*keys, time, "value",
                        (F.col("value") - F.lag("value").over(w)).alias("change"),
                        (F.col("value") - first).alias("change_from_start"))
