@@ -15,8 +15,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+from tidemark.session import ship_package
 
 DIM = 32
 DEFAULT_K = 4
@@ -58,13 +63,20 @@ def hashed_embedding(text, dim: int = DIM) -> Column:
     """
     col = F.col(text) if isinstance(text, str) else text
     tokens = F.regexp_extract_all(F.lower(col), F.lit(TOKEN_PATTERN), 0)
+    # Arrays are handed to higher-order functions as arguments, never referenced
+    # from inside a lambda: an outer expression used inside a lambda is
+    # re-evaluated on every call of the lambda.
     buckets = F.transform(tokens, lambda t: F.pmod(F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("bigint"),
-                                                   F.lit(dim)))
-    counts = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                         lambda b: F.size(F.filter(buckets, lambda x: x == b)).cast("double"))
+                                                   F.lit(dim)).cast("int"))
+    zeros = F.array_repeat(F.lit(0), dim)
+    counts = F.aggregate(buckets, zeros,
+                         lambda acc, b: F.transform(acc, lambda c, i: F.when(i == b, c + 1).otherwise(c)))
+    return F.when(F.size(tokens) > 0, _normalise(counts, dim))
+
+
+def _normalise(counts: Column, dim: int) -> Column:
     norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda acc, x: acc + x * x))
-    vec = F.transform(counts, lambda x: (x / norm).cast("float"))
-    return F.when(F.size(tokens) > 0, vec)
+    return F.zip_with(counts, F.array_repeat(norm, dim), lambda c, n: (c / n).cast("float"))
 
 
 def embed_hashed(examples_corpus: DataFrame, questions: DataFrame) -> DataFrame:
@@ -83,11 +95,6 @@ def embed_with(df: DataFrame, text: str, encoder, out: str = "embedding") -> Dat
     factory returning such a function (for models that must load inside the
     worker).
     """
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
-    from tidemark.session import ship_package
-
     ship_package(df.sparkSession)
 
     @pandas_udf("array<float>")
@@ -113,28 +120,50 @@ def usable(df: DataFrame, col: str = "embedding", dim: int = DIM) -> DataFrame:
     return df.where(e.isNotNull() & (F.size(e) == dim) & ~F.exists(e, lambda x: x.isNull()))
 
 
-def _as_double(col: str) -> Column:
-    return F.transform(F.col(col), lambda x: x.cast("double"))
+def _matrix(vectors) -> np.ndarray:
+    return np.stack([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.zeros((0, DIM))
+
+
+def _row_sq_dist(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distance per row, summing the dimensions in index order (as a sequential sum does)."""
+    diff = a - b
+    total = diff[:, 0] * diff[:, 0]
+    for i in range(1, diff.shape[1]):
+        total = total + diff[:, i] * diff[:, i]
+    return total
 
 
 def _sq_dist(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+    """Squared Euclidean distance of two float vectors, computed in double on Arrow batches."""
+
+    @pandas_udf("double")
+    def dist(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series(_row_sq_dist(_matrix(x), _matrix(y)))
+
+    return dist(a, b)
 
 
-def _pivot_literal(rows: list) -> Column:
-    return F.array(*[F.array(*[F.lit(float(x)) for x in r]) for r in rows])
+def _pivot_dists(vec: Column, pivots: list[list[float]]) -> Column:
+    """Euclidean distance from ``vec`` to each pivot; the pivots travel inside the function."""
+    piv = np.asarray(pivots, dtype=np.float64)
 
+    @pandas_udf("array<double>")
+    def dists(x: pd.Series) -> pd.Series:
+        m = _matrix(x)
+        out = np.empty((len(m), len(piv)))
+        for j in range(len(piv)):
+            out[:, j] = np.sqrt(_row_sq_dist(m, np.broadcast_to(piv[j], m.shape)))
+        return pd.Series(list(out))
 
-def _pivot_dists(vec: Column, pivots: Column) -> Column:
-    """Euclidean distance from ``vec`` to each pivot."""
-    return F.transform(pivots, lambda p: F.sqrt(_sq_dist(vec, p)))
+    return dists(vec)
 
 
 class PivotIndex:
     """Examples grouped by nearest pivot, with group sizes and radii."""
 
     def __init__(self, candidates: DataFrame, n_pivots: int = DEFAULT_PIVOTS):
-        cand = usable(candidates).select("example_id", _as_double("embedding").alias("vec"))
+        ship_package(candidates.sparkSession)
+        cand = usable(candidates).select("example_id", F.col("embedding").alias("vec"))
         # A deterministic, bounded choice of pivots: the examples with the smallest id hash.
         picked = cand.orderBy(F.xxhash64("example_id"), "example_id").limit(n_pivots).select("vec").collect()
         self.pivots = [list(r["vec"]) for r in picked]
@@ -143,8 +172,7 @@ class PivotIndex:
             self.members = cand.select("example_id", "vec", F.lit(0).alias("grp"))
             self.counts, self.radii = [], []
             return
-        piv = _pivot_literal(self.pivots)
-        d = _pivot_dists(F.col("vec"), piv)
+        d = _pivot_dists(F.col("vec"), self.pivots)
         self.members = cand.select("example_id", "vec", d.alias("_d")).select(
             "example_id", "vec", (F.array_position("_d", F.array_min("_d")) - 1).cast("int").alias("grp"),
             F.array_min("_d").alias("_r"))
@@ -157,32 +185,34 @@ class PivotIndex:
     def query_groups(self, queries: DataFrame, k: int, probe: int | None = None) -> DataFrame:
         """(query_id, vec, grp) for the groups each query must (or, approximately, should) search."""
         if not self.size:
-            return queries.limit(0).select("query_id", _as_double("embedding").alias("vec"),
-                                           F.lit(0).alias("grp"))
-        piv = _pivot_literal(self.pivots)
-        q = usable(queries).select("query_id", _as_double("embedding").alias("vec"))
-        q = q.withColumn("_d", _pivot_dists(F.col("vec"), piv))
+            return queries.limit(0).select("query_id", F.col("embedding").alias("vec"), F.lit(0).alias("grp"))
+        q = usable(queries).select("query_id", F.col("embedding").alias("vec"))
+        q = q.withColumn("_d", _pivot_dists(F.col("vec"), self.pivots))
         groups = F.sequence(F.lit(0), F.lit(self.size - 1))
-        counts = F.array(*[F.lit(c) for c in self.counts])
+        counts = F.array(*[F.lit(c).cast("long") for c in self.counts])
         radii = F.array(*[F.lit(r) for r in self.radii])
+        # Per group: (distance to pivot, radius, size, id), zipped so that the
+        # per-query distance array is an argument of the lambdas below.
+        info = F.arrays_zip(F.col("_d").alias("d"), radii.alias("r"), counts.alias("n"), groups.alias("g"))
         if probe is not None:
             # Approximate: the ``probe`` groups whose pivot is nearest.
-            order = F.array_sort(F.transform(groups, lambda g: F.struct(F.col("_d")[g].alias("d"), g.alias("g"))))
+            order = F.array_sort(F.transform(info, lambda x: F.struct(x["d"].alias("d"), x["g"].alias("g"))))
             chosen = F.transform(F.slice(order, 1, probe), lambda s: s["g"])
             return q.select("query_id", "vec", F.explode(chosen).alias("grp"))
         # Exact: tau bounds the k-th nearest distance from above (enough members
         # lie within each group's upper bound); a group is searched when its
         # lower bound does not exceed tau.
-        bounds = F.array_sort(F.transform(groups, lambda g: F.struct(
-            (F.col("_d")[g] + radii[g]).alias("ub"), counts[g].cast("long").alias("n"))))
+        bounds = F.array_sort(F.transform(info, lambda x: F.struct((x["d"] + x["r"]).alias("ub"), x["n"].alias("n"))))
         init = F.struct(F.lit(0).cast("long").alias("acc"), F.lit(None).cast("double").alias("tau"))
         tau = F.aggregate(bounds, init, lambda s, b: F.struct(
             (s["acc"] + b["n"]).alias("acc"),
             F.when(s["tau"].isNull() & (s["acc"] + b["n"] >= k), b["ub"]).otherwise(s["tau"]).alias("tau")),
             lambda s: F.coalesce(s["tau"], F.lit(float("inf"))))
-        q = q.withColumn("_tau", tau)
+        q = q.withColumn("_tau", tau).withColumn("_info", info)
         slack = F.lit(1e-9)
-        chosen = F.filter(groups, lambda g: (counts[g] > 0) & (F.col("_d")[g] - radii[g] <= F.col("_tau") + slack))
+        taus = F.array_repeat(F.col("_tau") + slack, self.size)
+        keep = F.zip_with("_info", taus, lambda x, t: F.when((x["n"] > 0) & (x["d"] - x["r"] <= t), x["g"]))
+        chosen = F.filter(keep, lambda g: g.isNotNull())
         return q.select("query_id", "vec", F.explode(chosen).alias("grp"), "_tau")
 
 

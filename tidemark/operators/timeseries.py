@@ -103,10 +103,32 @@ def resample_daily(df: DataFrame, keys=KEYS, time: str = "date") -> DataFrame:
             .select(*keys, F.explode("_days").alias(time), *cols))
 
 
+PREPARED_GRID = "panel string, series_id string, date date, value double, next_date date"
+
+
+def _prepare_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("date")
+    x = pd.to_datetime(pdf["date"]).to_numpy(dtype="datetime64[D]").astype(np.int64).astype(float)
+    y = pdf["value"].to_numpy(dtype=float, na_value=np.nan)
+    filled = pd.Series(fill_interior(x, y)).bfill().ffill()
+    dates = pdf["date"].reset_index(drop=True)
+    return pd.DataFrame({"panel": pdf["panel"].to_numpy(), "series_id": pdf["series_id"].to_numpy(),
+                         "date": dates, "value": filled.to_numpy(), "next_date": dates.shift(-1)})
+
+
 def prepare_panel(aligned: DataFrame) -> DataFrame:
-    """Aligned series to a dense daily panel: spline, backward fill, forward fill, resample."""
-    filled = fill_forward(fill_backward(interpolate_quadratic(aligned)))
-    return resample_daily(filled).select("panel", "series_id", "date", "value")
+    """Aligned series to a dense daily panel: spline, backward fill, forward fill, resample.
+
+    Equal to ``resample_daily(fill_forward(fill_backward(interpolate_quadratic(aligned))))``,
+    but the spline, both edge fills and the next grid date are computed in the
+    one pandas pass each series already makes, so the chain needs no further
+    shuffle or sort; the daily expansion is a native explode.
+    """
+    ship_package(aligned.sparkSession)
+    grid = (aligned.select("panel", "series_id", "date", "value")
+            .groupBy(*KEYS).applyInPandas(_prepare_group, PREPARED_GRID))
+    days = F.sequence(F.col("date"), F.coalesce(F.date_sub(F.col("next_date"), 1), F.col("date")))
+    return grid.select("panel", "series_id", F.explode(days).alias("date"), "value")
 
 
 def wide_panel(daily: DataFrame, panel: str) -> DataFrame:

@@ -52,7 +52,14 @@ def panel_rows(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
 
 def aligned_panels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                    panels: Iterable[str] | None = None) -> DataFrame:
-    return ts.align_series(panel_rows(spark, root, as_of, panels))
+    """Aligned panels from the landed tables.
+
+    Alignment reads its input three times (rows, grid dates, member series),
+    so the consolidated input is checkpointed once to the shared checkpoint
+    folder; the raw observations are scanned and merged a single time, and a
+    lost executor re-reads the checkpoint instead of recomputing the merge.
+    """
+    return ts.align_series(panel_rows(spark, root, as_of, panels).checkpoint())
 
 
 def daily_panels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
