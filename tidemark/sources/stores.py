@@ -137,22 +137,30 @@ class CurrentStore:
 
     def upsert(self, clean: DataFrame) -> None:
         """Apply clean observation rows (batch_id, series_id, obs_date, value, loaded_at, requested_at)."""
-        incoming = vintages(clean).withColumn("bucket", self._bucket())
-        if path_exists(self.spark, self.vintages_path):
-            touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            old = self.spark.read.parquet(self.vintages_path).where(F.col("bucket").isin(touched))
-            merged = vintages(old.drop("bucket").unionByName(
-                incoming.drop("bucket").select(*old.drop("bucket").columns)))
-        else:
-            merged = vintages(incoming.drop("bucket"))
+        incoming = vintages(clean)
+        if not path_exists(self.spark, self.vintages_path):
+            # A new store: nothing is read back, so write directly.
+            self._write(incoming.withColumn("bucket", self._bucket()), self.vintages_path)
+            stored = self.spark.read.parquet(self.vintages_path)
+            self._write(current_from_vintages(stored.drop("bucket")).withColumn("bucket", self._bucket()),
+                        self.current_path)
+            return
+        incoming = incoming.withColumn("bucket", self._bucket())
+        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        old = self.spark.read.parquet(self.vintages_path).where(F.col("bucket").isin(touched)).drop("bucket")
+        merged = vintages(old.unionByName(incoming.drop("bucket").select(*old.columns)))
         # Materialise before overwriting the partitions it was read from.
         merged = merged.withColumn("bucket", self._bucket()).checkpoint()
-        cur = current_from_vintages(merged).withColumn("bucket", self._bucket())
+        cur = current_from_vintages(merged.drop("bucket")).withColumn("bucket", self._bucket())
         with dynamic_overwrite(self.spark):
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(self.vintages_path)
-            cur.write.mode("overwrite").partitionBy("bucket").parquet(self.current_path)
+            self._write(merged, self.vintages_path, "overwrite")
+            self._write(cur, self.current_path, "overwrite")
+
+    def _write(self, df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+        """Write partitioned by bucket, one task per bucket, so each bucket is one file rather than one per task."""
+        df.repartition(self.buckets, "bucket").write.mode(mode).partitionBy("bucket").parquet(path)
 
 
 class dynamic_overwrite:
