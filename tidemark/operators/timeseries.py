@@ -25,19 +25,34 @@ from tidemark.session import ship_package
 KEYS = ["panel", "series_id"]
 
 
-def align_series(rows: DataFrame, time: str = "obs_date") -> DataFrame:
+def _slots(df: DataFrame, spread: int | None) -> int:
+    if spread:
+        return spread
+    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return int(configured) if configured and configured.isdigit() else 200
+
+
+def align_series(rows: DataFrame, time: str = "obs_date", spread: int | None = None) -> DataFrame:
     """Align each panel's series on the union of their dates, leaving gaps NULL.
 
     ``rows`` has (panel, series_id, <time>, value), one row per
     (series_id, time); a repeated key fails the job.  The grid of a panel is
     every date any of its series has a row for, NULL values included.
+
+    Every series of a panel needs every grid date of that panel.  Joined on
+    the panel alone, one task would build a whole panel's frame, however many
+    series it has.  Instead each series is hashed to one of ``spread`` slots
+    (the shuffle partition count by default) and each grid date is copied to
+    every slot, so a large panel's frame is built by many tasks.  The grid
+    has at most one row per panel and calendar day, so the copies stay small.
     """
     obs = rows.select("panel", "series_id", F.col(time).alias("date"), F.col("value").cast("double"))
-    grid = obs.select("panel", "date").distinct()
-    members = obs.select("panel", "series_id").distinct()
-    # members is one row per series: adaptive execution broadcasts it when it is
-    # small and falls back to a sort-merge join otherwise.
-    frame = grid.join(members, "panel").select(
+    n = _slots(rows, spread)
+    grid = (obs.select("panel", "date").distinct()
+            .withColumn("_slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))))
+    members = (obs.select("panel", "series_id").distinct()
+               .withColumn("_slot", F.pmod(F.xxhash64("series_id"), F.lit(n).cast("long"))))
+    frame = grid.join(members, ["panel", "_slot"]).select(
         "panel", "series_id", "date", F.lit(None).cast("double").alias("value"), F.lit(0).alias("_obs"))
     tagged = obs.withColumn("_obs", F.lit(1)).unionByName(frame)
     aligned = (tagged.repartition(*KEYS)

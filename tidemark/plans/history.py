@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import history as hi
-from tidemark.session import work_path
+from tidemark.session import stage_table, work_path
 from tidemark.sources.stores import write_table
 from tidemark.sources.tables import read_table
 
@@ -51,12 +51,12 @@ def append_history_to(spark: SparkSession, root: str, store: str, answers: DataF
     """Append each answered exchange to the stored messages table at ``store``; return the appended rows.
 
     The stored table is only appended to, never rewritten.  The appended rows
-    are computed and checkpointed first, so the write and the returned rows
-    come from the same evaluation.
+    are computed and staged first, so the write and the returned rows come
+    from the same evaluation.
     """
     current = spark.read.parquet(store) if _exists(spark, store) else messages(spark, root)
     exchanges = answered_exchanges(read_table(spark, root, "questions"), answers)
-    appended = hi.exchanges_to_messages(current, exchanges).checkpoint()
+    appended = stage_table(hi.exchanges_to_messages(current, exchanges), "appended-messages")
     appended.withColumn("received_at", F.col("ts")).write.mode("append").parquet(store)
     return appended
 

@@ -170,10 +170,12 @@ def refresh_panels_to(spark: SparkSession, root: str, warehouse: str, as_of: str
 
 def _write_panels(spark: SparkSession, root: str, paths: dict, panels: list[str], as_of: str) -> dict:
     daily = ts.prepare_panel(aligned_panels(spark, root, as_of, panels))
-    with_counts = daily.checkpoint()
-    counts = {r["panel"]: r["n"] for r in with_counts.groupBy("panel").agg(F.count(F.lit(1)).alias("n")).collect()}
     with dynamic_overwrite(spark):
-        with_counts.write.mode("overwrite").partitionBy("panel").parquet(paths["daily_panels"])
+        daily.write.mode("overwrite").partitionBy("panel").parquet(paths["daily_panels"])
+    # Counted from the written partitions: the panels are computed once, and
+    # the count reads only the partition column.
+    written = spark.read.parquet(paths["daily_panels"]).where(F.col("panel").isin(panels))
+    counts = {r["panel"]: r["n"] for r in written.groupBy("panel").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = {}
     for p in panels:
         n = int(counts.get(p, 0))

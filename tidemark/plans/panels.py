@@ -15,6 +15,7 @@ from tidemark.functions import cleaning, dates
 from tidemark.operators import observations as ob
 from tidemark.operators import timeseries as ts
 from tidemark.schemas import CORE_TICKERS, DEFAULT_AS_OF, HISTORY_START
+from tidemark.session import stage_table
 from tidemark.sources.tables import read_table
 
 
@@ -55,11 +56,11 @@ def aligned_panels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     """Aligned panels from the landed tables.
 
     Alignment reads its input three times (rows, grid dates, member series),
-    so the consolidated input is checkpointed once to the shared checkpoint
+    so the consolidated input is staged once under the shared checkpoint
     folder; the raw observations are scanned and merged a single time, and a
-    lost executor re-reads the checkpoint instead of recomputing the merge.
+    lost executor re-reads the staged files instead of recomputing the merge.
     """
-    return ts.align_series(panel_rows(spark, root, as_of, panels).checkpoint())
+    return ts.align_series(stage_table(panel_rows(spark, root, as_of, panels), "panel-rows"))
 
 
 def daily_panels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,

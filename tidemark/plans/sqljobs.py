@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.retrieval import context_tables
 from tidemark.schemas import DEFAULT_AS_OF
+from tidemark.session import stage_table
 from tidemark.sources.tables import read_table
 from tidemark.sqlrun import guarded, register_tables, run_query as run_sql
 
@@ -18,12 +19,12 @@ SAMPLE_QUERY = "SELECT date, dgs10 FROM yield_curve_prices ORDER BY dgs10 ASC NU
 def register_panels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, materialize: bool = False) -> None:
     """Register the three wide panels and the cycles as temporary views.
 
-    With ``materialize`` each table is checkpointed once, so many queries
-    over them do not rebuild the panels.
+    With ``materialize`` each table is staged once under the shared
+    checkpoint folder, so many queries over them do not rebuild the panels.
     """
     tables = {name: df for name, (df, _) in context_tables(spark, root, as_of).items()}
     if materialize:
-        tables = {name: df.checkpoint() for name, df in tables.items()}
+        tables = {name: stage_table(df, f"view-{name}") for name, df in tables.items()}
     register_tables(spark, tables)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the library relies on: UTC everywhere, adaptive execution
 # for runtime re-planning (partition coalescing, skew splitting, broadcast
@@ -69,6 +69,21 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage as ``checkpoint()`` does, so a lost executor re-reads
+    the files instead of recomputing the plan, but the plan runs once: a
+    reliable RDD checkpoint runs its job a second time to write its files
+    unless the data are cached first.  The staged table also gets column
+    pruning and filter pushdown when it is read.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

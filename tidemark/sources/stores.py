@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.observations import current_from_vintages, vintages
 from tidemark.schemas import BUSINESS_CYCLES, CORE_PANELS, PANEL_LONG, wide_schema
+from tidemark.session import stage_table
 
 
 class KeyViolation(ValueError):
@@ -71,7 +72,7 @@ def append_keyed(batch: DataFrame, path: str, key: list[str] | str, on_conflict:
 
     A batch with a NULL or repeated key is rejected whole.  ``error`` writes
     nothing if any key already exists; ``skip`` appends only new keys.  The
-    rows to append are checkpointed and counted before the write, because the
+    rows to append are staged and counted before the write, because the
     anti join evaluated after the append would be empty.  A single writer is
     assumed.
     """
@@ -85,7 +86,7 @@ def append_keyed(batch: DataFrame, path: str, key: list[str] | str, on_conflict:
     if checks["null_keys"] or checks["repeats"]:
         raise KeyViolation(f"batch rejected: {checks['null_keys']} NULL keys, {checks['repeats']} repeated keys")
     if not path_exists(spark, path):
-        rows = batch.checkpoint()
+        rows = stage_table(batch, "keyed-batch")
         n = rows.count()
         rows.write.mode("append").parquet(path)
         return n
@@ -97,7 +98,7 @@ def append_keyed(batch: DataFrame, path: str, key: list[str] | str, on_conflict:
         new_rows = batch
     else:
         new_rows = batch.join(target.select(*keys), keys, "left_anti")
-    new_rows = new_rows.select(*target.columns).checkpoint()
+    new_rows = stage_table(new_rows.select(*target.columns), "keyed-new-rows")
     n = new_rows.count()
     if n:
         new_rows.write.mode("append").parquet(path)
@@ -152,7 +153,7 @@ class CurrentStore:
         old = self.spark.read.parquet(self.vintages_path).where(F.col("bucket").isin(touched)).drop("bucket")
         merged = vintages(old.unionByName(incoming.drop("bucket").select(*old.columns)))
         # Materialise before overwriting the partitions it was read from.
-        merged = merged.withColumn("bucket", self._bucket()).checkpoint()
+        merged = stage_table(merged.withColumn("bucket", self._bucket()), "store-merged")
         cur = current_from_vintages(merged.drop("bucket")).withColumn("bucket", self._bucket())
         with dynamic_overwrite(self.spark):
             self._write(merged, self.vintages_path, "overwrite")
