@@ -36,6 +36,7 @@ CASES = {
     "filter_phase": (analysis.filter_phase, R.FILTER_PHASE_SQL),
     "phase_durations": (analysis.phase_durations, R.PHASE_DURATIONS_SQL),
     "longest_expansions": (questions.longest_expansions, R.LONGEST_EXPANSIONS_SQL),
+    "yield_curve_inversions": (questions.yield_curve_inversions, R.YIELD_CURVE_INVERSIONS_SQL),
     "series_max": (analysis.series_max, R.SERIES_MAX_SQL),
     "series_avg": (analysis.series_avg, R.SERIES_AVG_SQL),
     "series_median": (analysis.series_median, R.SERIES_MEDIAN_SQL),

@@ -125,3 +125,39 @@ def ranked_rows(df: DataFrame, order: list, k: int | None = None, name: str = "r
     w = Window.orderBy(*order)
     out = df.withColumn(name, F.row_number().over(w).cast("int"))
     return out.where(F.col(name) <= k) if k is not None else out
+
+
+def inversion_runs(wide: DataFrame, contraction_starts: DataFrame, long: str = "dgs10", short: str = "dgs2",
+                   time: str = "date") -> DataFrame:
+    """Runs of consecutive days on which the ``long`` yield is below the ``short`` one.
+
+    Each run gives its first and last day, its length, the deepest and mean
+    spread (long minus short), and the first contraction starting on or after
+    the run's first day, with the lead in days.  A day where either yield is
+    NULL ends a run.  ``wide`` is a daily panel, one row per calendar day, so
+    the two date-ordered windows below span at most one row per day of
+    history (and one per contraction), however much data fed the panel.
+    """
+    spread = (F.col(long) - F.col(short)).alias("spread")
+    inverted = wide.where(F.col(long) < F.col(short)).select(time, spread)
+    # On consecutive days the date minus the day's rank among inverted days is constant.
+    island = F.date_sub(F.col(time), F.row_number().over(Window.orderBy(time)))
+    runs = (inverted.withColumn("_island", island).groupBy("_island")
+            .agg(F.min(time).alias("start_date"), F.max(time).alias("end_date"),
+                 F.count(F.lit(1)).cast("int").alias("days"), F.min("spread").alias("min_spread"),
+                 F.avg("spread").alias("avg_spread")))
+    # Runs and contraction starts in one date order; a contraction on a run's
+    # first day sorts after the run, so the forward frame includes it.
+    events = (runs.select("start_date", "end_date", "days", "min_spread", "avg_spread",
+                          F.col("start_date").alias("_at"), F.lit(0).alias("_kind"),
+                          F.lit(None).cast("date").alias("_contraction"))
+              .unionByName(contraction_starts.select(
+                  F.lit(None).cast("date").alias("start_date"), F.lit(None).cast("date").alias("end_date"),
+                  F.lit(None).cast("int").alias("days"), F.lit(None).cast("double").alias("min_spread"),
+                  F.lit(None).cast("double").alias("avg_spread"), F.col("start_date").alias("_at"),
+                  F.lit(1).alias("_kind"), F.col("start_date").alias("_contraction"))))
+    ahead = Window.orderBy("_at", "_kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    nxt = F.first("_contraction", ignorenulls=True).over(ahead)
+    return (events.withColumn("next_contraction", nxt).where(F.col("_kind") == 0)
+            .select("start_date", "end_date", "days", "min_spread", "avg_spread", "next_contraction",
+                    F.datediff("next_contraction", "start_date").alias("lead_days")))

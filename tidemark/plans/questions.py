@@ -128,3 +128,10 @@ def yield_curve_over_cycle(spark: SparkSession, root: str, as_of: str = DEFAULT_
     tenors = [t.lower() for t in CORE_PANELS["yield_curve_prices"]]
     means = rows.agg(*[F.avg(t).alias(t) for t in tenors])
     return _per_tenor(means, tenors, "avg_value")
+
+
+def yield_curve_inversions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every run of days with the 10-year yield below the 2-year, and the contraction that followed it."""
+    wide = core_wide(spark, root, "yield_curve_prices", as_of)
+    starts = cy.filter_phase(cycles(spark, root), "Contraction").where(F.col("start_date").isNotNull())
+    return an.inversion_runs(wide, starts.select("start_date"))

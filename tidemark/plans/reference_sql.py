@@ -471,6 +471,26 @@ SELECT tenor, avg_value FROM (
 
 # ---- retrieval and history -------------------------------------------------------------------
 
+# Runs of consecutive days with the 10-year yield below the 2-year, and the first
+# contraction starting on or after each run's first day.
+YIELD_CURVE_INVERSIONS_SQL = _with(PANEL_CHAIN, _wide_cte("yield_curve_prices", "w"), CYCLES_CTE) + """
+, inv AS (SELECT date, dgs10 - dgs2 AS spread FROM w WHERE dgs10 < dgs2),
+runs AS (
+  SELECT min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS days,
+         min(spread) AS min_spread, avg(spread) AS avg_spread
+  FROM (SELECT date, spread, date - CAST(row_number() OVER (ORDER BY date) AS INTEGER) AS island FROM inv)
+  GROUP BY island
+),
+linked AS (
+  SELECT r.*, (SELECT min(c.start_date) FROM cycles c
+               WHERE c.phase = 'Contraction' AND c.start_date >= r.start_date) AS next_contraction
+  FROM runs r
+)
+SELECT start_date, end_date, days, min_spread, avg_spread, next_contraction,
+       CAST(next_contraction - start_date AS INTEGER) AS lead_days
+FROM linked"""
+
+
 BUILD_EXAMPLES_CTE = r"""
 corpus AS (
   SELECT example_id, q AS question, sql_query, embedding, versions FROM (
