@@ -37,6 +37,7 @@ CASES = {
     "phase_durations": (analysis.phase_durations, R.PHASE_DURATIONS_SQL),
     "longest_expansions": (questions.longest_expansions, R.LONGEST_EXPANSIONS_SQL),
     "yield_curve_inversions": (questions.yield_curve_inversions, R.YIELD_CURVE_INVERSIONS_SQL),
+    "year_over_year_change": (analysis.year_over_year_change, R.YEAR_OVER_YEAR_CHANGE_SQL),
     "series_max": (analysis.series_max, R.SERIES_MAX_SQL),
     "series_avg": (analysis.series_avg, R.SERIES_AVG_SQL),
     "series_median": (analysis.series_median, R.SERIES_MEDIAN_SQL),

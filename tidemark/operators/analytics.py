@@ -161,3 +161,22 @@ def inversion_runs(wide: DataFrame, contraction_starts: DataFrame, long: str = "
     return (events.withColumn("next_contraction", nxt).where(F.col("_kind") == 0)
             .select("start_date", "end_date", "days", "min_spread", "avg_spread", "next_contraction",
                     F.datediff("next_contraction", "start_date").alias("lead_days")))
+
+
+def year_over_year(daily: DataFrame, keys=KEYS, time: str = "date") -> DataFrame:
+    """Each day's value beside the same series' value twelve calendar months earlier.
+
+    Adds ``prior_value`` (NULL before the series' first year), ``change`` and
+    ``pct_change`` (NULL when the prior value is NULL or zero).  The date a
+    year earlier is 365 or 366 days back, so a two-row range frame per series
+    holds it; no self-join is needed, and the window reuses the panel's
+    partitioning by series.
+    """
+    year_back = Window.partitionBy(*keys).orderBy(F.unix_date(time)).rangeBetween(-366, -365)
+    candidates = F.collect_list(F.struct(F.col(time).alias("d"), F.col("value").alias("v"))).over(year_back)
+    target = months_ago(F.col(time), 12)
+    prior = F.try_element_at(F.filter(candidates, lambda x: x["d"] == target), F.lit(1))["v"]
+    return (daily.withColumn("prior_value", prior)
+            .withColumn("change", F.col("value") - F.col("prior_value"))
+            .withColumn("pct_change", F.when(F.col("prior_value") != 0,
+                                             (F.col("value") / F.col("prior_value") - 1) * 100)))

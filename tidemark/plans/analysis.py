@@ -91,3 +91,9 @@ def duration_days(spark: SparkSession, root: str) -> DataFrame:
 
 def phase_durations(spark: SparkSession, root: str) -> DataFrame:
     return cy.phase_durations(cycles(spark, root))
+
+
+def year_over_year_change(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every daily panel row with its value a year earlier and the change and percent change since."""
+    return an.year_over_year(daily_panels(spark, root, as_of)).select(
+        "panel", "series_id", "date", "value", "prior_value", "change", "pct_change")

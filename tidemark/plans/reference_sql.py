@@ -353,6 +353,13 @@ SELECT panel, series_id, date, value,
 FROM daily WHERE date >= CAST({AS_OF} - INTERVAL 6 MONTH AS DATE)
 WINDOW w AS (PARTITION BY panel, series_id ORDER BY date)"""
 
+# Each daily row beside the same series' value twelve calendar months earlier.
+YEAR_OVER_YEAR_CHANGE_SQL = _with(PANEL_CHAIN) + """
+SELECT d.panel, d.series_id, d.date, d.value, p.value AS prior_value, d.value - p.value AS change,
+       CASE WHEN p.value <> 0 THEN (d.value / p.value - 1) * 100 END AS pct_change
+FROM daily d LEFT JOIN daily p
+  ON p.panel = d.panel AND p.series_id = d.series_id AND p.date = CAST(d.date - INTERVAL 12 MONTH AS DATE)"""
+
 SORT_BY_DATE_SQL = _with(PANEL_CHAIN) + """
 SELECT row_number() OVER (ORDER BY date) AS pos, date, value FROM daily WHERE series_id = 'DGS10'"""
 
