@@ -160,8 +160,13 @@ class CurrentStore:
             self._write(cur, self.current_path, "overwrite")
 
     def _write(self, df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-        """Write partitioned by bucket, one task per bucket, so each bucket is one file rather than one per task."""
-        df.repartition(self.buckets, "bucket").write.mode(mode).partitionBy("bucket").parquet(path)
+        """Write partitioned by bucket, with rows clustered by bucket so a bucket is a few files, not one per task.
+
+        The rebalance hint lets adaptive execution split a bucket that holds
+        a hot series over several tasks (and merge small ones), so no single
+        task writes a skewed bucket alone.
+        """
+        df.hint("rebalance", "bucket").write.mode(mode).partitionBy("bucket").parquet(path)
 
 
 class dynamic_overwrite:
