@@ -10,6 +10,7 @@ from tidemark.operators import cycles as cy
 from tidemark.plans.panels import core_wide, daily_panels
 from tidemark.plans.questions import cycles
 from tidemark.schemas import DEFAULT_AS_OF
+from tidemark.session import stage_table
 
 PERIOD = ("2025-01-01", "2025-12-31")
 
@@ -72,7 +73,9 @@ def filter_period(spark: SparkSession, root: str, start: str = "2025-01-01", end
 
 
 def latest_rows(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return an.latest_rows(daily_panels(spark, root, as_of))
+    # The daily panel is read twice (for each panel's last date, then its rows
+    # there), so it is staged once rather than prepared twice.
+    return an.latest_rows(stage_table(daily_panels(spark, root, as_of), "daily-panels"))
 
 
 def rows_at_phase_bounds(spark: SparkSession, root: str, phase: str = "Contraction",
