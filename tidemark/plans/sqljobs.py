@@ -38,7 +38,7 @@ def validate_example_sql(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 
     Spark compiles SQL on the driver, so the distinct texts are streamed to it
     one partition at a time; the queries themselves run as Spark jobs over
-    checkpointed tables.
+    staged tables.
     """
     register_panels(spark, root, as_of, materialize=True)
     examples = read_table(spark, root, "examples")
