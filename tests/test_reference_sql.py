@@ -76,7 +76,7 @@ CASES = {
 ODD = ["coerce_numeric", "ingest_observations", "consolidate_observations", "observation_quality_report",
        "observation_revisions", "fetch_failures", "late_arrivals", "prepare_panel", "panel_fill_report",
        "load_cycles", "build_examples", "nearest_examples", "ingest_messages", "session_activity", "live_history",
-       "render_history"]
+       "render_history", "yield_curve_inversions", "year_over_year_change"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
