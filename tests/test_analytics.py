@@ -34,3 +34,15 @@ def test_year_over_year_matches_lookup(spark):
         assert (g[2] is None and pct is None) or abs(g[2] - pct) < 1e-9, (s, d, g, pct)
     assert got[("A", dt.date(2024, 3, 1))][0] == lookup[("A", dt.date(2023, 3, 1))]
     assert got[("A", dt.date(2024, 2, 29))][0] == lookup[("A", dt.date(2023, 2, 28))]
+
+
+def test_monthly_summary_takes_the_last_day_even_when_null(spark):
+    from tidemark.operators.analytics import monthly_summary
+
+    rows = [("p", "A", dt.date(2024, 1, 30), 1.0), ("p", "A", dt.date(2024, 1, 31), None),
+            ("p", "A", dt.date(2024, 2, 1), 4.0), ("p", "A", dt.date(2024, 2, 29), 6.0),
+            ("p", "B", dt.date(2024, 1, 31), 2.0)]
+    df = spark.createDataFrame(rows, "panel string, series_id string, date date, value double")
+    got = {(r.series_id, r.month): (r.last_value, r.avg_value, r.days) for r in monthly_summary(df).collect()}
+    assert got == {("A", dt.date(2024, 1, 1)): (None, 1.0, 2), ("A", dt.date(2024, 2, 1)): (6.0, 5.0, 2),
+                   ("B", dt.date(2024, 1, 1)): (2.0, 2.0, 1)}

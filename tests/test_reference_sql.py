@@ -38,6 +38,7 @@ CASES = {
     "longest_expansions": (questions.longest_expansions, R.LONGEST_EXPANSIONS_SQL),
     "yield_curve_inversions": (questions.yield_curve_inversions, R.YIELD_CURVE_INVERSIONS_SQL),
     "year_over_year_change": (analysis.year_over_year_change, R.YEAR_OVER_YEAR_CHANGE_SQL),
+    "monthly_summary": (analysis.monthly_summary, R.MONTHLY_SUMMARY_SQL),
     "series_max": (analysis.series_max, R.SERIES_MAX_SQL),
     "series_avg": (analysis.series_avg, R.SERIES_AVG_SQL),
     "series_median": (analysis.series_median, R.SERIES_MEDIAN_SQL),
@@ -76,7 +77,8 @@ CASES = {
 ODD = ["coerce_numeric", "ingest_observations", "consolidate_observations", "observation_quality_report",
        "observation_revisions", "fetch_failures", "late_arrivals", "prepare_panel", "panel_fill_report",
        "load_cycles", "build_examples", "nearest_examples", "ingest_messages", "session_activity", "live_history",
-       "render_history", "yield_curve_inversions", "year_over_year_change"]
+       "render_history", "yield_curve_inversions", "year_over_year_change",
+       "monthly_summary"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -180,3 +180,14 @@ def year_over_year(daily: DataFrame, keys=KEYS, time: str = "date") -> DataFrame
             .withColumn("change", F.col("value") - F.col("prior_value"))
             .withColumn("pct_change", F.when(F.col("prior_value") != 0,
                                              (F.col("value") / F.col("prior_value") - 1) * 100)))
+
+
+def monthly_summary(daily: DataFrame, keys=KEYS, time: str = "date") -> DataFrame:
+    """Each series downsampled to months: the month's last daily value, its mean and its day count.
+
+    One aggregate per (series, month); it combines map-side, and a group holds
+    at most 31 days.
+    """
+    return (daily.groupBy(*keys, F.trunc(time, "month").alias("month"))
+            .agg(F.max_by("value", time).alias("last_value"), F.avg("value").alias("avg_value"),
+                 F.count(F.lit(1)).cast("int").alias("days")))

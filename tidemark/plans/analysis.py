@@ -96,6 +96,11 @@ def phase_durations(spark: SparkSession, root: str) -> DataFrame:
     return cy.phase_durations(cycles(spark, root))
 
 
+def monthly_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every daily series downsampled to calendar months (last value, mean, days)."""
+    return an.monthly_summary(daily_panels(spark, root, as_of))
+
+
 def year_over_year_change(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every daily panel row with its value a year earlier and the change and percent change since."""
     return an.year_over_year(daily_panels(spark, root, as_of)).select(

@@ -353,6 +353,12 @@ SELECT panel, series_id, date, value,
 FROM daily WHERE date >= CAST({AS_OF} - INTERVAL 6 MONTH AS DATE)
 WINDOW w AS (PARTITION BY panel, series_id ORDER BY date)"""
 
+# Every daily series downsampled to months: the last day's value, the mean and the day count.
+MONTHLY_SUMMARY_SQL = _with(PANEL_CHAIN) + """
+SELECT panel, series_id, CAST(date_trunc('month', date) AS DATE) AS month, arg_max_null(value, date) AS last_value,
+       avg(value) AS avg_value, CAST(count(*) AS INTEGER) AS days
+FROM daily GROUP BY panel, series_id, date_trunc('month', date)"""
+
 # Each daily row beside the same series' value twelve calendar months earlier.
 YEAR_OVER_YEAR_CHANGE_SQL = _with(PANEL_CHAIN) + """
 SELECT d.panel, d.series_id, d.date, d.value, p.value AS prior_value, d.value - p.value AS change,
