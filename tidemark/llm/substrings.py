@@ -163,7 +163,7 @@ def drop_repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _lists(hashes),
                                                   _lists(starts, np.int32)], ["id", "key", "hashes", "starts"])
 
-    texts = rows.join(broadcast_if_small(near, F.size("anchors") * 8 + 32), ["id", "key"])
+    texts = rows.join(near, ["id", "key"])
     windows = stage_table(texts.select("id", "key", "text", "anchors").mapInArrow(
         read_windows, f"id {kind}, key long, hashes array<long>, starts array<int>"), "span-windows")
     windows = windows.select("id", "key", F.explode(F.arrays_zip("hashes", "starts")).alias("w")).select(
@@ -196,7 +196,7 @@ def drop_repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id
                        enumerate((batch.column(0).type, batch.column(0).type, pa.int64(), pa.int64()))),
                      _lists([r[4] for r in rows_made])], ["shard", "id", "key", "start", "words"])
 
-    texts = rows.join(broadcast_if_small(found, F.size("starts") * 16 + 32), ["id", "key"])
+    texts = rows.join(found, ["id", "key"])
     passages = stage_table(texts.select("id", "key", "text", "shards", "starts").mapInArrow(
         read_passages, f"shard {kind}, id {kind}, key long, start long, words array<long>"), "span-passages")
     reference = passages.where("start < 0").select("shard", F.col("words").alias("reference"))
