@@ -22,11 +22,11 @@ def test_numeral_rule(spark):
 
 
 def test_strip_quotes_is_idempotent(spark):
-    rows = [("''2''",), ("'''",), ("a'b",), (" 'x' ",), (None,)]
+    rows = [("''2''",), ("'''",), ("a'b",), (" 'x' ",), (None,), ("'4'\n",)]
     df = spark.createDataFrame(rows, "v string")
     once = df.select(cleaning.strip_quotes("v").alias("s"))
     twice = once.select(cleaning.strip_quotes("s").alias("s"))
-    assert [r.s for r in once.collect()] == [r.s for r in twice.collect()] == ["2", "", "a'b", " 'x' ", None]
+    assert [r.s for r in once.collect()] == [r.s for r in twice.collect()] == ["2", "", "a'b", " 'x' ", None, "4'\n"]
 
 
 def test_format_date_and_month_shifts(spark):
@@ -37,3 +37,8 @@ def test_format_date_and_month_shifts(spark):
     assert r[0].t == "2023-08-31 00:00:00" and r[3].t == "0999-03-07 00:00:00"
     assert r[0].m6 == dt.date(2023, 2, 28) and r[1].m6 == dt.date(2024, 2, 29)
     assert r[2].pm == dt.date(2025, 12, 1)
+
+
+def test_tickers_lose_any_white_space(spark):
+    df = spark.createDataFrame([("dgs10\t",), ("\nDGS10 ",)], "s string")
+    assert {r[0] for r in df.select(cleaning.normalize_ticker("s")).collect()} == {"DGS10"}

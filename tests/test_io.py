@@ -10,7 +10,7 @@ from tidemark.plans.loading import refresh_panels_to
 from tidemark.plans.panels import core_wide
 from tidemark.schemas import wide_schema
 from tidemark.sources import csv as csvio
-from tidemark.sources.stores import create_tables
+from tidemark.sources.stores import create_tables, read_stored
 from tidemark.sqlrun import NotAQuery, run_query
 
 
@@ -76,3 +76,18 @@ def test_refresh_is_repeatable_and_resumes(spark, data_dir, scratch):
     empty = {r.panel: (r.rows, r.error) for r in
              refresh_panels_to(spark, root, scratch, panels=["no_such_panel"]).collect()}
     assert empty["no_such_panel"][0] == 0 and empty["no_such_panel"][1]
+
+
+def test_refresh_tells_what_the_stored_panel_holds(spark, data_dir, scratch):
+    root, panel = os.path.join(data_dir, "sf0.001"), "economic_indicators"
+    refresh = lambda as_of: refresh_panels_to(spark, root, scratch, as_of, [panel]).first()
+    stored = lambda: read_stored(spark, scratch, "daily_panels").where(F.col("panel") == panel).count()
+    late, early = refresh("2026-06-30"), refresh("2020-06-30")
+    assert late["rows"] > early["rows"] == stored() > 0
+    assert refresh("2026-06-30") == late and stored() == late["rows"]
+    none = refresh("2000-01-01")
+    assert none["rows"] == 0 and none["error"] and stored() == late["rows"]
+
+
+def test_created_tables_can_be_read_while_empty(spark, scratch):
+    assert all(read_stored(spark, scratch, name).count() == 0 for name in create_tables(spark, scratch))

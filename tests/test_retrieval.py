@@ -83,3 +83,9 @@ def test_render_and_prompt(spark):
     assert set(prompts) == {5, 7}
     assert prompts[5] == (rt.PROMPT_PREFIX + "\n\n" + text + "\n\nBegin!\n\nHuman: hi\nQuestion: What now?")
     assert prompts[7] == rt.PROMPT_PREFIX + "\n\nBegin!\n\n\nQuestion: Plain?"
+
+
+def test_no_usable_example_gives_no_hits(spark):
+    rows = spark.createDataFrame([(1, None)], "id long, embedding array<float>")
+    asked = spark.createDataFrame([(1, [0.5] * 32)], "query_id long, embedding array<float>")
+    assert rt.nearest_examples(asked, rows.withColumnRenamed("id", "example_id")).count() == 0

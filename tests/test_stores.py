@@ -66,3 +66,12 @@ def test_stream_restart_equals_batch(spark, data_dir, scratch):
     got = stream_observations_to(spark, f"{landing}/flat", out, max_files_per_trigger=1)
     expected = ob.consolidate(_clean(spark, root)).select(*ob.CURRENT_COLUMNS)
     assert normalized(got.collect()) == normalized(expected.collect())
+
+
+def test_store_starts_with_a_batch_without_rows(spark, data_dir, scratch):
+    clean = _clean(spark, os.path.join(data_dir, "sf0.001"))
+    store = CurrentStore(spark, f"{scratch}/store", buckets=2)
+    store.upsert(clean.limit(0))
+    assert store.current().select(*ob.CURRENT_COLUMNS).count() == 0
+    store.upsert(clean.where("series_id = 'UNRATE'"))
+    assert store.current().count() > 0

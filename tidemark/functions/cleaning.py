@@ -21,9 +21,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_space(c) -> Column:
+    """Remove white space of any kind, such as tabs and line ends, at both ends."""
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\x0c\r"))
+
+
 def strip_quotes(c) -> Column:
     """Remove every leading and trailing single quote; NULL stays NULL."""
-    return F.regexp_replace(_col(c), r"^'+|'+$", "")
+    return F.btrim(_col(c), F.lit("'"))
 
 
 def coerce_numeric(c) -> Column:
@@ -52,4 +57,4 @@ def format_date(c) -> Column:
 
 def normalize_ticker(c) -> Column:
     """Tickers compare after trimming white space and upper-casing."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(trim_space(c))

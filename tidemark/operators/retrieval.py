@@ -185,7 +185,8 @@ class PivotIndex:
     def query_groups(self, queries: DataFrame, k: int, probe: int | None = None) -> DataFrame:
         """(query_id, vec, grp) for the groups each query must (or, approximately, should) search."""
         if not self.size:
-            return queries.limit(0).select("query_id", F.col("embedding").alias("vec"), F.lit(0).alias("grp"))
+            none = queries.limit(0).select("query_id", F.col("embedding").alias("vec"), F.lit(0).alias("grp"))
+            return none if probe is not None else none.withColumn("_tau", F.lit(None).cast("double"))
         q = usable(queries).select("query_id", F.col("embedding").alias("vec"))
         q = q.withColumn("_d", _pivot_dists(F.col("vec"), self.pivots))
         groups = F.sequence(F.lit(0), F.lit(self.size - 1))
@@ -244,10 +245,10 @@ def nearest_examples_approx(questions: DataFrame, corpus: DataFrame, k: int = DE
     """Approximate k nearest examples: search only the ``probe`` groups with the nearest pivots.
 
     Distances are exact for the pairs returned.  The default probe is a
-    quarter of the groups (at least 4), bounding work per question.
+    half of the groups (at least 4).
     """
     index = PivotIndex(corpus, n_pivots)
-    probe = probe or max(4, math.ceil(index.size / 4))
+    probe = probe or max(4, math.ceil(index.size / 2))
     qg = index.query_groups(questions, k, probe=probe)
     members = index.members.withColumnRenamed("vec", "cvec")
     pairs = qg.join(members, "grp").select(

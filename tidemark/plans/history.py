@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.cleaning import trim_space
 from tidemark.operators import history as hi
 from tidemark.session import stage_table, work_path
 from tidemark.sources.stores import write_table
@@ -43,7 +44,7 @@ def session_activity(spark: SparkSession, root: str, ttl: int = hi.DEFAULT_TTL)
 def answered_exchanges(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Questions of a session with text, joined to their answers (query_id, answer)."""
     asked = questions.where(F.col("session_id").isNotNull() & F.col("question").isNotNull()
-                            & (F.trim("question") != F.lit("")))
+                            & (trim_space("question") != F.lit("")))
     return asked.join(answers, "query_id").select("query_id", "session_id", "asked_at", "question", "answer")
 
 

@@ -16,7 +16,7 @@ from tidemark.operators import observations as ob
 from tidemark.operators import timeseries as ts
 from tidemark.plans.panels import aligned_panels, core_wide
 from tidemark.schemas import CORE_PANELS, DEFAULT_AS_OF, wide_schema
-from tidemark.session import work_path
+from tidemark.session import stage_table, work_path
 from tidemark.sources import csv as csvio
 from tidemark.sources.stores import (CurrentStore, create_tables, dynamic_overwrite, overwrite_cycles, path_exists,
                                      write_table)
@@ -146,36 +146,41 @@ def refresh_panels_to(spark: SparkSession, root: str, warehouse: str, as_of: str
     ledger_path = f"{warehouse.rstrip('/')}/refresh_status"
     done: dict[str, tuple] = {}
     if path_exists(spark, ledger_path):
-        for r in (spark.read.schema(STATUS_SCHEMA).parquet(ledger_path)
-                  .where((F.col("as_of") == as_of) & (F.col("inputs") == inputs) & F.col("error").isNull())
-                  .collect()):
+        # Only a panel's latest entry tells what its table holds now.
+        latest = spark.read.schema(STATUS_SCHEMA).parquet(ledger_path).groupBy("panel").agg(
+            F.max_by(F.struct("rows", "error", "as_of", "inputs"), STATUS_SCHEMA.names[-1]).alias("last")).select("panel", "last.*")
+        for r in latest.where((F.col("as_of") == as_of) & (F.col("inputs") == inputs) & F.col("error").isNull()).collect():
             done[r["panel"]] = (r["rows"], None)
     pending = [p for p in panels if p not in done]
     results: dict[str, tuple] = dict(done)
+
+    def record(written: dict[str, tuple]) -> None:
+        """Enter panels in the ledger as soon as they are written, so that a rerun after a stop skips them."""
+        results.update(written)
+        # A panel without rows in range leaves its table alone, and so its last entry too.
+        rows = [(p, int(n), error, as_of, inputs, time.time()) for p, (n, error) in written.items() if error is None]
+        if rows:
+            spark.createDataFrame(rows, STATUS_SCHEMA).write.mode("append").parquet(ledger_path)
+
     if pending:
         try:
-            results.update(_write_panels(spark, root, paths, pending, as_of))
+            record(_write_panels(spark, root, paths, pending, as_of))
         except Exception:
             for p in pending:
                 try:
-                    results.update(_write_panels(spark, root, paths, [p], as_of))
+                    record(_write_panels(spark, root, paths, [p], as_of))
                 except Exception as exc:
-                    results[p] = (0, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}")
-        stamp = time.time()
-        rows = [(p, int(results[p][0]), results[p][1], as_of, inputs, stamp) for p in pending]
-        spark.createDataFrame(rows, STATUS_SCHEMA).write.mode("append").parquet(ledger_path)
+                    results[p] = (0, f"{type(exc).__name__}: {exc}")
     status = [(p, int(results[p][0]), results[p][1]) for p in panels]
     return spark.createDataFrame(status, "panel string, rows bigint, error string")
 
 
 def _write_panels(spark: SparkSession, root: str, paths: dict, panels: list[str], as_of: str) -> dict:
-    daily = ts.prepare_panel(aligned_panels(spark, root, as_of, panels))
+    daily = stage_table(ts.prepare_panel(aligned_panels(spark, root, as_of, panels)), "daily-panels")
     with dynamic_overwrite(spark):
         daily.write.mode("overwrite").partitionBy("panel").parquet(paths["daily_panels"])
-    # Counted from the written partitions: the panels are computed once, and
-    # the count reads only the partition column.
-    written = spark.read.parquet(paths["daily_panels"]).where(F.col("panel").isin(panels))
-    counts = {r["panel"]: r["n"] for r in written.groupBy("panel").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # The stored table may hold partitions of earlier runs, so the rows of this run are counted.
+    counts = {r["panel"]: r["n"] for r in daily.groupBy("panel").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = {}
     for p in panels:
         n = int(counts.get(p, 0))
@@ -183,8 +188,7 @@ def _write_panels(spark: SparkSession, root: str, paths: dict, panels: list[str]
             out[p] = (0, "no current observations in range")
             continue
         if p in CORE_PANELS:
-            stored = spark.read.parquet(paths["daily_panels"]).where(F.col("panel") == p)
-            ts.wide_panel(stored, p).write.mode("overwrite").parquet(paths[p])
+            ts.wide_panel(daily.where(F.col("panel") == p), p).write.mode("overwrite").parquet(paths[p])
         out[p] = (n, None)
     return out
 

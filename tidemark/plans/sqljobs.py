@@ -50,10 +50,10 @@ def validate_example_sql(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
             df = spark.sql(guarded(sql))
             df.schema
             if execute:
-                df.limit(1).collect()
+                df.write.format("noop").mode("overwrite").save()  # to the end: a later row may fail
             results.append((sql, True, None, None))
         except Exception as exc:
-            results.append((sql, False, type(exc).__name__, str(exc).strip().splitlines()[0][:500]))
+            results.append((sql, False, type(exc).__name__, str(exc).strip()))
     status = spark.createDataFrame(results, "sql_query string, ok boolean, error_class string, error string")
     out = examples.select("example_id", "sql_query").join(status, "sql_query", "left")
     return out.select("example_id", "sql_query",

@@ -27,11 +27,16 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tidemark",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "tidemark",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**DEFAULT_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **(extra or {})}.items():
+    """Create (or reuse) a session with the library's settings.
+
+    Master and partition count are those of the cluster or of ``spark-submit`` unless given here.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    own = {"spark.master": master, "spark.sql.shuffle.partitions": shuffle_partitions}
+    own = {key: str(value) for key, value in own.items() if value is not None}
+    for key, value in {**DEFAULT_CONF, **own, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -60,6 +60,11 @@ def create_tables(spark: SparkSession, warehouse: str) -> dict[str, str]:
     return paths
 
 
+def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """Read a stored table with its schema, so that one without rows can be read too."""
+    return spark.read.schema(stored_schemas()[name]).parquet(f"{warehouse.rstrip('/')}/{name}")
+
+
 def overwrite_cycles(cycles: DataFrame, path: str) -> DataFrame:
     """Replace the stored cycles table (never append); returns the stored rows."""
     spark = cycles.sparkSession
@@ -134,11 +139,18 @@ class CurrentStore:
         return F.pmod(F.xxhash64("series_id"), F.lit(self.buckets)).cast("int")
 
     def current(self) -> DataFrame:
+        if not path_exists(self.spark, self.current_path):
+            return current_from_vintages(vintages(self.spark.createDataFrame(
+                [], "batch_id long, series_id string, obs_date date, value double, loaded_at timestamp, "
+                    "requested_at timestamp")))
         return self.spark.read.parquet(self.current_path).drop("bucket")
 
     def upsert(self, clean: DataFrame) -> None:
         """Apply clean observation rows (batch_id, series_id, obs_date, value, loaded_at, requested_at)."""
         incoming = vintages(clean)
+        touched = [r[0] for r in incoming.select(self._bucket()).distinct().collect()]
+        if not touched:
+            return
         if not path_exists(self.spark, self.vintages_path):
             # A new store: nothing is read back, so write directly.
             self._write(incoming.withColumn("bucket", self._bucket()), self.vintages_path)
@@ -147,9 +159,6 @@ class CurrentStore:
                         self.current_path)
             return
         incoming = incoming.withColumn("bucket", self._bucket())
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
         old = self.spark.read.parquet(self.vintages_path).where(F.col("bucket").isin(touched)).drop("bucket")
         merged = vintages(old.unionByName(incoming.drop("bucket").select(*old.columns)))
         # Materialise before overwriting the partitions it was read from.
