@@ -25,15 +25,13 @@ def test_load_cycles(spark):
     assert out[0][1] == _d("2009-01-01") and out[2][4] is None
 
 
-def test_join_cycles_plans_agree(spark):
+def test_join_cycles_at_shared_and_open_bounds(spark):
     cyc = cy.load_cycles(_cycles(spark))
     days = spark.createDataFrame([("p", "s", _d(x), 1.0) for x in
                                   ("2007-12-31", "2008-01-01", "2010-01-01", "2014-12-31", "2015-01-01", "2030-05-05")],
                                  "panel string, series_id string, date date, value double")
-    small = sorted(tuple(r) for r in cy.join_cycles(days, cyc).collect())
-    bucketed = sorted(tuple(r) for r in cy.join_cycles(days, cyc, max_broadcast_rows=0).collect())
-    assert small == bucketed
-    assert [(r[2].isoformat(), r[4]) for r in small] == [("2008-01-01", 1), ("2010-01-01", 2), ("2014-12-31", 2),
+    tagged = sorted(tuple(r) for r in cy.join_cycles(days, cyc).collect())
+    assert [(r[2].isoformat(), r[4]) for r in tagged] == [("2008-01-01", 1), ("2010-01-01", 2), ("2014-12-31", 2),
                                                           ("2015-01-01", 3), ("2030-05-05", 3)]
 
 

@@ -20,6 +20,8 @@ CASES = {
     "observation_quality_report": (panels.observation_quality_report, R.OBSERVATION_QUALITY_REPORT_SQL),
     "observation_revisions": (panels.observation_revisions, R.OBSERVATION_REVISIONS_SQL),
     "fetch_failures": (panels.fetch_failures, R.FETCH_FAILURES_SQL),
+    "real_time_panel": (panels.real_time_panel, R.REAL_TIME_PANEL_SQL),
+    "leading_indicators": (panels.leading_indicators, R.LEADING_INDICATORS_SQL),
     "late_arrivals": (panels.late_arrivals, R.LATE_ARRIVALS_SQL),
     "catalog_mismatches": (panels.catalog_mismatches, R.CATALOG_MISMATCHES_SQL),
     "latest_value_per_series": (panels.latest_value_per_series, R.LATEST_VALUE_PER_SERIES_SQL),
@@ -75,7 +77,7 @@ CASES = {
 
 # Queries most exposed to NULLs, repeated rows and repeated keys, also run on the odd tables.
 ODD = ["coerce_numeric", "ingest_observations", "consolidate_observations", "observation_quality_report",
-       "observation_revisions", "fetch_failures", "late_arrivals", "prepare_panel", "panel_fill_report",
+       "observation_revisions", "fetch_failures", "late_arrivals", "real_time_panel", "leading_indicators", "prepare_panel", "panel_fill_report",
        "load_cycles", "build_examples", "nearest_examples", "ingest_messages", "session_activity", "live_history",
        "render_history", "yield_curve_inversions", "year_over_year_change",
        "monthly_summary"]

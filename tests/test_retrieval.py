@@ -35,7 +35,7 @@ def test_exact_neighbours_match_brute_force(spark):
                                  + [(900, "short", None, [0.5] * 16, None), (901, "nul", None, None, None)], EXS)
     qdf = spark.createDataFrame([(q, "s", None, "x", v) for q, v in qs] + [(1000, "s", None, "x", [1.0] * 16)], QST)
     corpus = rt.build_examples(exdf)
-    got = {(r.query_id, r.rank, r.example_id) for r in rt.nearest_examples(qdf, corpus, 4, n_pivots=16).collect()}
+    got = {(r.query_id, r.rank, r.example_id) for r in rt.nearest_examples(qdf, corpus, 4, block=64).collect()}
     assert got == _brute(qs, ex, 4)
     top = {(r.rank, r.example_id) for r in rt.nearest_examples(qdf, corpus, 4).where("query_id = 999").collect()}
     assert (1, 1) in top and (2, 500) in top
@@ -89,3 +89,12 @@ def test_no_usable_example_gives_no_hits(spark):
     rows = spark.createDataFrame([(1, None)], "id long, embedding array<float>")
     asked = spark.createDataFrame([(1, [0.5] * 32)], "query_id long, embedding array<float>")
     assert rt.nearest_examples(asked, rows.withColumnRenamed("id", "example_id")).count() == 0
+
+
+def test_word_vectors_are_summed_to_a_unit_vector(spark):
+    words = spark.createDataFrame([("oil", [3.0, 0.0]), ("price", [0.0, 4.0])], "word string, vector array<float>")
+    texts = spark.createDataFrame([(1, "Oil price?"), (2, "OIL oil unheard"), (3, "unheard"), (4, None), (4, None)],
+                                  "id long, question string")
+    got = {r.id: r.embedding for r in rt.embed_words(texts, words, ["id"], dim=2).collect()}
+    assert got.keys() == {1, 2, 3, 4} and got[3] is None and got[4] is None and got[2] == [1.0, 0.0]
+    assert np.allclose(got[1], [0.6, 0.8])

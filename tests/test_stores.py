@@ -7,7 +7,7 @@ import pytest
 
 from reference import normalized
 from tidemark.operators import observations as ob
-from tidemark.plans.loading import stream_observations_to
+from tidemark.plans.loading import create_tables_to, stream_observations_to
 from tidemark.sources.stores import CurrentStore, KeyViolation, append_keyed
 from tidemark.sources.tables import read_table
 
@@ -75,3 +75,15 @@ def test_store_starts_with_a_batch_without_rows(spark, data_dir, scratch):
     assert store.current().select(*ob.CURRENT_COLUMNS).count() == 0
     store.upsert(clean.where("series_id = 'UNRATE'"))
     assert store.current().count() > 0
+
+
+def test_created_tables_can_be_read_and_keep_their_rows(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    for _ in range(2):
+        rows = create_tables_to(spark, root, f"{scratch}/warehouse").collect()
+    stored = {r.table_name: r.rows for r in rows}
+    cycles = stored.pop("business_cycles")
+    assert cycles > 0 and set(stored.values()) == {0} and len(stored) == 3
+    columns = [(r.position, r.column_name, r.column_type) for r in rows if r.table_name == "economic_indicators"]
+    assert sorted(columns) == [(1, "date", "DATE"), *((i, c, "DOUBLE") for i, c in enumerate(
+        ("unrate", "payems", "icsa", "civpart", "indpro"), 2))]

@@ -120,13 +120,6 @@ def latest_rows(daily: DataFrame) -> DataFrame:
     return daily.join(last, ["panel", "date"], "left_semi").select("panel", "series_id", "date", "value")
 
 
-def ranked_rows(df: DataFrame, order: list, k: int | None = None, name: str = "rank") -> DataFrame:
-    """Global ranking of a small result (a top-k report); ``k`` limits it."""
-    w = Window.orderBy(*order)
-    out = df.withColumn(name, F.row_number().over(w).cast("int"))
-    return out.where(F.col(name) <= k) if k is not None else out
-
-
 def inversion_runs(wide: DataFrame, contraction_starts: DataFrame, long: str = "dgs10", short: str = "dgs2",
                    time: str = "date") -> DataFrame:
     """Runs of consecutive days on which the ``long`` yield is below the ``short`` one.

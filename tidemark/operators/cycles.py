@@ -1,8 +1,6 @@
 """Business-cycle intervals: cleaning, selection and tagging of dated rows.
 
-The interval table is hand-kept reference data of a few dozen rows.  It is
-the one table this package broadcasts, and only after checking its size; a
-larger table takes an equi-join on year buckets instead.
+The interval table is hand-kept reference data of a few dozen rows.
 """
 
 from __future__ import annotations
@@ -15,8 +13,8 @@ from tidemark.functions.dates import duration_days
 PHASES = ("Expansion", "Contraction")
 CYCLE_COLUMNS = ["id", "peak_month", "trough_month", "start_date", "end_date", "phase"]
 
-# Largest interval table that is broadcast to every task for the range join.
-BROADCAST_MAX_ROWS = 10_000
+# The last year that a date can have; open-ended intervals run up to it.
+LAST_YEAR = 9999
 
 
 def normalize_phase(c) -> F.Column:
@@ -80,30 +78,16 @@ def rows_at_phase_bounds(df: DataFrame, cycles: DataFrame, phase: str, time: str
     return df.join(F.broadcast(bounds), time, "left_semi")
 
 
-def _contains(time_col: F.Column, start: F.Column, end: F.Column) -> F.Column:
-    return (time_col >= start) & (end.isNull() | (time_col < end))
-
-
-def join_cycles(df: DataFrame, cycles: DataFrame, time: str = "date", how: str = "inner",
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_cycles(df: DataFrame, cycles: DataFrame, time: str = "date", how: str = "inner") -> DataFrame:
     """Tag each row with every interval [start_date, end_date) containing its date.
 
-    A NULL end date is open-ended.  The interval table is counted first: when
-    it is within ``max_broadcast_rows`` it is broadcast and each task checks
-    its rows against it locally; beyond that, intervals are expanded into the
-    years they cover and joined on the year, so no side is broadcast and no
-    pair outside a shared year is formed.
+    A NULL end date is open-ended.  Intervals are expanded into the years they
+    cover and joined on the year, so adaptive execution can broadcast them or
+    shuffle and split a crowded year, by the sizes it measures.
     """
     iv = cycles.select(F.col("id").alias("cycle_id"), F.col("start_date").alias("_start"),
                        F.col("end_date").alias("_end"), "phase")
-    if iv.count() <= max_broadcast_rows:
-        cond = _contains(F.col(time), F.col("_start"), F.col("_end"))
-        out = df.join(F.broadcast(iv), cond, how)
-    else:
-        horizon = df.agg(F.max(F.year(time))).first()[0] or 1
-        years = iv.withColumn("_year", F.explode(F.sequence(
-            F.year("_start"), F.coalesce(F.year("_end"), F.greatest(F.year("_start"), F.lit(horizon))))))
-        keyed = df.withColumn("_year", F.year(time))
-        cond = (keyed["_year"] == years["_year"]) & _contains(keyed[time], years["_start"], years["_end"])
-        out = keyed.join(years, cond, how).drop(years["_year"]).drop(keyed["_year"])
-    return out.drop("_start", "_end")
+    iv = iv.withColumn("_year", F.explode(F.sequence(F.year("_start"), F.coalesce(F.year("_end"), F.lit(LAST_YEAR)))))
+    day = F.col(time)
+    inside = (day >= F.col("_start")) & (F.col("_end").isNull() | (day < F.col("_end")))
+    return df.join(iv, (F.year(day) == F.col("_year")) & inside, how).drop("_start", "_end", "_year")

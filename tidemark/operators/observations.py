@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.cleaning import clean_value, coerce_numeric, normalize_ticker, strip_quotes
 from tidemark.schemas import HISTORY_START
+from tidemark.session import stage_table
 
 CLEAN_COLUMNS = ["batch_id", "series_id", "obs_date", "value", "loaded_at", "requested_at"]
 CURRENT_COLUMNS = ["series_id", "obs_date", "value", "batch_id", "requested_at", "n_vintages"]
@@ -189,3 +190,55 @@ def latest_value_per_series(current: DataFrame, as_of: str) -> DataFrame:
             .agg(F.max(F.struct("obs_date", "value", "requested_at")).alias("w"))
             .select("series_id", F.col("w.obs_date").alias("obs_date"), F.col("w.value").alias("value"),
                     F.col("w.requested_at").alias("requested_at")))
+
+
+def real_time_panel(clean: DataFrame, as_of: str) -> DataFrame:
+    """For every month and series, the latest value known before the month began, beside its final value.
+
+    A value of one date holds from the month after it was loaded until a newer
+    fetch replaces it.  These spans are merged per series before they are laid
+    out by month, so the months multiply a few spans and not the observations.
+    """
+    known_from = F.add_months(F.trunc("loaded_at", "month"), 1)
+    events = clean.groupBy("series_id", "obs_date", known_from.alias("since")).agg(
+        F.max(F.struct("requested_at", "batch_id", "loaded_at", "value")).alias("newest"))
+    dated = Window.partitionBy("series_id", "obs_date").orderBy("since")
+    spans = events.select(
+        "series_id", "obs_date", "since", F.lead("since").over(dated).alias("until"),
+        F.max("newest").over(dated)["value"].alias("known_value"),
+        F.max("newest").over(Window.partitionBy("series_id", "obs_date"))["value"].alias("final_value"))
+    latest = F.max(F.struct("obs_date", "known_value", "final_value")).alias("latest")
+    last_month = F.trunc(F.lit(as_of).cast("date"), "month")
+    merged = spans.where(F.col("known_value").isNotNull() & (F.col("since") <= last_month)).groupBy(
+        "series_id", "since", "until").agg(latest)
+    end = F.least(F.add_months("until", -1), last_month)  # NULL, for a value never replaced, is passed over
+    months = merged.select("series_id", "latest", F.explode(F.sequence("since", end, F.expr("INTERVAL 1 MONTH")))
+                           .alias("month"))
+    return months.groupBy("month", "series_id").agg(F.max("latest").alias("w")).select(
+        "month", "series_id", "w.obs_date", "w.known_value", F.date_diff("month", "w.obs_date").alias("age_days"),
+        "w.final_value")
+
+
+def leading_indicators(current: DataFrame, targets: Iterable[str], as_of: str, max_lag: int = 12,
+                       min_months: int = 24) -> DataFrame:
+    """For each target and other series, the lag in months at which their yearly changes correlate most.
+
+    Only lags with ``min_months`` common months count; ties go to the smaller
+    lag.  Months, not observations, are multiplied by the lags.
+    """
+    monthly = current.where(F.col("value").isNotNull() & (F.col("obs_date") <= F.lit(as_of).cast("date"))).groupBy(
+        "series_id", F.trunc("obs_date", "month").alias("month")).agg(F.max_by("value", "obs_date").alias("value"))
+    earlier = monthly.select("series_id", F.add_months("month", 12).alias("month"), F.col("value").alias("before"))
+    changes = stage_table(monthly.join(earlier, ["series_id", "month"]).select(
+        "series_id", "month", (F.col("value") - F.col("before")).alias("x")), "monthly-changes")
+    led = changes.where(F.col("series_id").isin(list(targets))).select(
+        F.col("series_id").alias("target"), "month", F.col("x").alias("y"))
+    lagged = changes.withColumn("lag_months", F.explode(F.sequence(F.lit(0), F.lit(max_lag)))).withColumn(
+        "month", F.add_months("month", F.col("lag_months")))
+    pairs = lagged.join(led, "month").where("target != series_id").groupBy("target", "series_id", "lag_months").agg(
+        F.count("*").alias("months"),
+        F.try_divide(F.covar_pop("y", "x"), F.stddev_pop("y") * F.stddev_pop("x")).alias("correlation"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("vary"))
+    best = F.max_by(F.struct("lag_months", "months", "correlation"), F.struct(F.abs("correlation"), -F.col("lag_months")))
+    return pairs.where((F.col("months") >= min_months) & F.col("vary")).groupBy("target", "series_id").agg(
+        best.alias("b")).select("target", "series_id", "b.*")

@@ -1,14 +1,8 @@
 """Retrieval of example questions for prompts, over tables of questions at once.
 
-Nearest-neighbour search never pairs every question with every example.
-Examples are grouped around a bounded number of pivot examples; the triangle
-inequality gives, per question and group, a lower and an upper bound on the
-distance to any member.  The exact search compares a question only with the
-groups whose lower bound can still beat its k-th best upper bound; the
-approximate search probes just the nearest groups.  Pivots and per-group
-statistics are bounded by the pivot count, so they travel to tasks as
-literals, and the question-to-member pairs come from an equi-join on the
-group id.
+The exact nearest-neighbour search compares blocks of questions with blocks of
+examples and shuffles only the best of each.  The approximate one groups
+examples around a bounded number of pivots and searches the nearest groups.
 """
 
 from __future__ import annotations
@@ -21,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tidemark.session import ship_package
+from tidemark.session import ship_package, stage_table
 
 DIM = 32
 DEFAULT_K = 4
 DEFAULT_PIVOTS = 64
+BLOCK_ROWS = 2048
 
 # Marker text of the prompt template used for question answering.
 PROMPT_PREFIX = ("Have a conversation with a human, answering the following questions as best as you can. "
@@ -87,6 +82,24 @@ def embed_hashed(examples_corpus: DataFrame, questions: DataFrame) -> DataFrame:
     return ex.unionByName(qs)
 
 
+def embed_words(texts: DataFrame, word_vectors: DataFrame, keys: list[str], text: str = "question",
+                dim: int = DIM) -> DataFrame:
+    """Unit vector of each text: the normalised sum of the trained vectors of its words.
+
+    Words with little meaning have short vectors and so little weight; unknown
+    words have none.  A text without a known word gets NULL.  Returns ``keys``
+    and ``embedding``; rows with equal keys and texts count once.
+    """
+    rows = texts.select(*keys, F.col(text).alias("_text")).distinct()
+    words = rows.select(*keys, "_text", F.explode_outer(F.regexp_extract_all(
+        F.lower("_text"), F.lit(TOKEN_PATTERN), 0)).alias("word"))
+    sums = words.join(word_vectors, "word", "left").groupBy(*keys, "_text").agg(
+        F.array(*(F.sum(F.col("vector")[i].cast("double")) for i in range(dim))).alias("_sum"))
+    norm = F.sqrt(F.aggregate("_sum", F.lit(0.0), lambda total, x: total + x * x))
+    unit = F.zip_with("_sum", F.array_repeat(norm, dim), lambda x, n: F.try_divide(x, n).cast("float"))
+    return sums.select(*keys, F.when(norm > 0, unit).alias("embedding"))
+
+
 def embed_with(df: DataFrame, text: str, encoder, out: str = "embedding") -> DataFrame:
     """Add ``out`` from a caller's encoder: a function from a list of texts to a list of vectors.
 
@@ -159,7 +172,7 @@ def _pivot_dists(vec: Column, pivots: list[list[float]]) -> Column:
 
 
 class PivotIndex:
-    """Examples grouped by nearest pivot, with group sizes and radii."""
+    """Examples grouped by nearest pivot."""
 
     def __init__(self, candidates: DataFrame, n_pivots: int = DEFAULT_PIVOTS):
         ship_package(candidates.sparkSession)
@@ -170,51 +183,20 @@ class PivotIndex:
         self.size = len(self.pivots)
         if not self.size:
             self.members = cand.select("example_id", "vec", F.lit(0).alias("grp"))
-            self.counts, self.radii = [], []
             return
         d = _pivot_dists(F.col("vec"), self.pivots)
         self.members = cand.select("example_id", "vec", d.alias("_d")).select(
-            "example_id", "vec", (F.array_position("_d", F.array_min("_d")) - 1).cast("int").alias("grp"),
-            F.array_min("_d").alias("_r"))
-        stats = {r["grp"]: (r["n"], r["radius"]) for r in
-                 self.members.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), F.max("_r").alias("radius")).collect()}
-        self.counts = [int(stats.get(g, (0, 0.0))[0]) for g in range(self.size)]
-        self.radii = [float(stats.get(g, (0, 0.0))[1] or 0.0) for g in range(self.size)]
-        self.members = self.members.drop("_r")
-
-    def query_groups(self, queries: DataFrame, k: int, probe: int | None = None) -> DataFrame:
-        """(query_id, vec, grp) for the groups each query must (or, approximately, should) search."""
-        if not self.size:
-            none = queries.limit(0).select("query_id", F.col("embedding").alias("vec"), F.lit(0).alias("grp"))
-            return none if probe is not None else none.withColumn("_tau", F.lit(None).cast("double"))
+            "example_id", "vec", (F.array_position("_d", F.array_min("_d")) - 1).cast("int").alias("grp"))
+
+    def query_groups(self, queries: DataFrame, probe: int) -> DataFrame:
+        """(query_id, vec, grp) for the ``probe`` groups whose pivot is nearest to each query."""
         q = usable(queries).select("query_id", F.col("embedding").alias("vec"))
-        q = q.withColumn("_d", _pivot_dists(F.col("vec"), self.pivots))
-        groups = F.sequence(F.lit(0), F.lit(self.size - 1))
-        counts = F.array(*[F.lit(c).cast("long") for c in self.counts])
-        radii = F.array(*[F.lit(r) for r in self.radii])
-        # Per group: (distance to pivot, radius, size, id), zipped so that the
-        # per-query distance array is an argument of the lambdas below.
-        info = F.arrays_zip(F.col("_d").alias("d"), radii.alias("r"), counts.alias("n"), groups.alias("g"))
-        if probe is not None:
-            # Approximate: the ``probe`` groups whose pivot is nearest.
-            order = F.array_sort(F.transform(info, lambda x: F.struct(x["d"].alias("d"), x["g"].alias("g"))))
-            chosen = F.transform(F.slice(order, 1, probe), lambda s: s["g"])
-            return q.select("query_id", "vec", F.explode(chosen).alias("grp"))
-        # Exact: tau bounds the k-th nearest distance from above (enough members
-        # lie within each group's upper bound); a group is searched when its
-        # lower bound does not exceed tau.
-        bounds = F.array_sort(F.transform(info, lambda x: F.struct((x["d"] + x["r"]).alias("ub"), x["n"].alias("n"))))
-        init = F.struct(F.lit(0).cast("long").alias("acc"), F.lit(None).cast("double").alias("tau"))
-        tau = F.aggregate(bounds, init, lambda s, b: F.struct(
-            (s["acc"] + b["n"]).alias("acc"),
-            F.when(s["tau"].isNull() & (s["acc"] + b["n"] >= k), b["ub"]).otherwise(s["tau"]).alias("tau")),
-            lambda s: F.coalesce(s["tau"], F.lit(float("inf"))))
-        q = q.withColumn("_tau", tau).withColumn("_info", info)
-        slack = F.lit(1e-9)
-        taus = F.array_repeat(F.col("_tau") + slack, self.size)
-        keep = F.zip_with("_info", taus, lambda x, t: F.when((x["n"] > 0) & (x["d"] - x["r"] <= t), x["g"]))
-        chosen = F.filter(keep, lambda g: g.isNotNull())
-        return q.select("query_id", "vec", F.explode(chosen).alias("grp"), "_tau")
+        if not self.size:
+            return q.limit(0).withColumn("grp", F.lit(0))
+        info = F.arrays_zip(_pivot_dists(F.col("vec"), self.pivots).alias("d"),
+                            F.sequence(F.lit(0), F.lit(self.size - 1)).alias("g"))
+        nearest = F.transform(F.slice(F.array_sort(info), 1, probe), lambda x: x["g"])
+        return q.select("query_id", "vec", F.explode(nearest).alias("grp"))
 
 
 def _rank_hits(pairs: DataFrame, k: int) -> DataFrame:
@@ -223,21 +205,47 @@ def _rank_hits(pairs: DataFrame, k: int) -> DataFrame:
             .select("query_id", F.col("rank").cast("int").alias("rank"), "example_id", "distance"))
 
 
-def nearest_examples(questions: DataFrame, corpus: DataFrame, k: int = DEFAULT_K,
-                     n_pivots: int = DEFAULT_PIVOTS) -> DataFrame:
+def _blocks(rows: DataFrame, id_col: str, block: int) -> tuple[DataFrame, int]:
+    """Usable vectors dealt into blocks of about ``block`` rows by a hash of their id: (id, vector, number)."""
+    held = stage_table(usable(rows).select(id_col, "embedding"), "vectors")
+    n = max(1, math.ceil(held.count() / block))
+    return held.withColumn("number", F.pmod(F.xxhash64(id_col), F.lit(n)).cast("int")), n
+
+
+def nearest_examples(questions: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, block: int = BLOCK_ROWS) -> DataFrame:
     """Exact k nearest corpus examples per question by squared Euclidean distance.
 
-    Ties go to the lower example_id; fewer than k candidates give all of them.
+    Every block of questions meets every block of examples in one task, which
+    passes on the k nearest of each question only.  Ties go to the lower
+    example_id; fewer than k candidates give all of them.
     """
-    index = PivotIndex(corpus, n_pivots)
-    qg = index.query_groups(questions, k)
-    members = index.members.withColumnRenamed("vec", "cvec")
-    pairs = qg.join(members, "grp").select(
-        "query_id", "example_id", _sq_dist(F.col("vec"), F.col("cvec")).alias("distance"), "_tau")
-    if "_tau" in qg.columns:
-        tau = F.col("_tau")
-        pairs = pairs.where(F.isnull(tau) | (F.col("distance") <= (tau + F.lit(1e-9)) * (tau + F.lit(1e-9))))
-    return _rank_hits(pairs.drop("_tau"), k)
+    ship_package(corpus.sparkSession)
+    asked, n_asked = _blocks(questions, "query_id", block)
+    held, n_held = _blocks(corpus, "example_id", block)
+
+    def to_all(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    asked = asked.select("query_id", "embedding", F.col("number").alias("q"), to_all(n_held).alias("e"))
+    held = held.select("example_id", "embedding", to_all(n_asked).alias("q"), F.col("number").alias("e"))
+
+    def nearest(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"query_id": [], "example_id": [], "distance": []})
+        right = right.sort_values("example_id")
+        queries, vectors = _matrix(left["embedding"]), _matrix(right["embedding"])
+        distance = np.zeros((len(queries), len(vectors)))
+        for i in range(queries.shape[1]):
+            distance += (queries[:, i, None] - vectors[None, :, i]) ** 2
+        kth = np.partition(distance, min(k, len(vectors)) - 1, axis=1)[:, min(k, len(vectors)) - 1]
+        row, column = np.nonzero(distance <= kth[:, None])
+        found = pd.DataFrame({"query_id": left["query_id"].to_numpy()[row],
+                              "example_id": right["example_id"].to_numpy()[column], "distance": distance[row, column]})
+        return found.sort_values("distance", kind="stable").groupby("query_id").head(k)
+
+    best = asked.groupBy("q", "e").cogroup(held.groupBy("q", "e")).applyInPandas(
+        nearest, "query_id long, example_id long, distance double")
+    return _rank_hits(best, k)
 
 
 def nearest_examples_approx(questions: DataFrame, corpus: DataFrame, k: int = DEFAULT_K,
@@ -249,7 +257,7 @@ def nearest_examples_approx(questions: DataFrame, corpus: DataFrame, k: int = DE
     """
     index = PivotIndex(corpus, n_pivots)
     probe = probe or max(4, math.ceil(index.size / 2))
-    qg = index.query_groups(questions, k, probe=probe)
+    qg = index.query_groups(questions, probe)
     members = index.members.withColumnRenamed("vec", "cvec")
     pairs = qg.join(members, "grp").select(
         "query_id", "example_id", _sq_dist(F.col("vec"), F.col("cvec")).alias("distance"))

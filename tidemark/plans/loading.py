@@ -6,6 +6,7 @@ import hashlib
 import json
 import time
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tidemark.schemas import CORE_PANELS, DEFAULT_AS_OF, wide_schema
 from tidemark.session import stage_table, work_path
 from tidemark.sources import csv as csvio
 from tidemark.sources.stores import (CurrentStore, create_tables, dynamic_overwrite, overwrite_cycles, path_exists,
-                                     write_table)
+                                     read_stored, write_table)
 from tidemark.sources.tables import read_table, table_path
 from tidemark.streaming import observations as obs_stream
 
@@ -80,6 +81,25 @@ def load_cycles(spark: SparkSession, root: str) -> DataFrame:
     return load_cycles_to(spark, root, work_path(spark, "business_cycles"))
 
 
+def create_tables_to(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+    """Create the stored tables that are absent, load the business cycles, and describe what is stored by column."""
+    load_cycles_to(spark, root, create_tables(spark, warehouse)["business_cycles"])
+    create_tables(spark, warehouse)  # keeps the rows just stored
+    described = []
+    for name in [*CORE_PANELS, "business_cycles"]:
+        stored = read_stored(spark, warehouse, name)
+        columns = F.array(*(F.struct(F.lit(i).alias("position"), F.lit(c.name).alias("column_name"),
+                                     F.lit(c.dataType.simpleString().upper()).alias("column_type"))
+                            for i, c in enumerate(stored.schema, 1)))
+        described.append(stored.agg(F.count("*").alias("rows")).select(F.inline(columns), "rows").select(
+            F.lit(name).alias("table_name"), "position", "column_name", "column_type", "rows"))
+    return reduce(DataFrame.unionAll, described)
+
+
+def create_stored_tables(spark: SparkSession, root: str) -> DataFrame:
+    return create_tables_to(spark, root, work_path(spark, "warehouse"))
+
+
 def write_csv_to(spark: SparkSession, root: str, out: str, panel: str = "yield_curve_prices",
                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
     csvio.write_csv(core_wide(spark, root, panel, as_of), out)

@@ -110,10 +110,6 @@ def clean_observations(spark: SparkSession, root: str) -> DataFrame:
     return ob.clean_observations(read_table(spark, root, "observations"), read_table(spark, root, "fetch_batches"))
 
 
-def consolidate_observations(spark: SparkSession, root: str) -> DataFrame:
-    return current_observations(spark, root)
-
-
 def read_series(spark: SparkSession, root: str) -> DataFrame:
     """The core tickers from the full-history start to the default as-of date."""
     return series_rows(spark, root, CORE_TICKERS, HISTORY_START, DEFAULT_AS_OF)
@@ -173,3 +169,14 @@ def catalog_mismatches(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_value_per_series(spark: SparkSession, root: str) -> DataFrame:
     return ob.latest_value_per_series(current_observations(spark, root), DEFAULT_AS_OF)
+
+
+def real_time_panel(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each month's latest value of every series as it was known when the month began."""
+    good, _ = ob.split_observations(read_table(spark, root, "observations"), read_table(spark, root, "fetch_batches"))
+    return ob.real_time_panel(good, as_of)
+
+
+def leading_indicators(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Which series move ahead of each core series, and by how many months."""
+    return ob.leading_indicators(current_observations(spark, root), CORE_TICKERS, as_of)

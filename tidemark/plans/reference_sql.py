@@ -10,6 +10,8 @@ restate the rules rather than the distributed plan.
 
 from __future__ import annotations
 
+from tidemark.schemas import CORE_TICKERS
+
 AS_OF = "DATE '2026-06-30'"
 HISTORY_START = "DATE '2000-12-31'"
 
@@ -601,3 +603,43 @@ SELECT query_id, any_value(session_id) AS session_id,
        count(*) AS messages
 FROM held GROUP BY query_id
 """
+
+# The state at every month's first day, worked out anew from the rows loaded before it.
+REAL_TIME_PANEL_SQL = f"""
+WITH {CLEAN_CTE}, {CURRENT_CTE},
+months AS (SELECT CAST(unnest(generate_series(DATE '2020-01-01', {AS_OF}, INTERVAL 1 MONTH)) AS DATE) AS month),
+known AS (
+  SELECT m.month, c.series_id, c.obs_date, c.value,
+         row_number() OVER (PARTITION BY m.month, c.series_id, c.obs_date
+                            ORDER BY requested_at DESC, batch_id DESC, loaded_at DESC, value DESC NULLS LAST) AS rn
+  FROM months m JOIN clean c ON c.loaded_at < m.month
+),
+latest AS (
+  SELECT month, series_id, max(obs_date) AS obs_date, arg_max(value, obs_date) AS known_value
+  FROM known WHERE rn = 1 AND value IS NOT NULL GROUP BY month, series_id
+)
+SELECT l.month, l.series_id, l.obs_date, l.known_value, l.month - l.obs_date AS age_days, c.value AS final_value
+FROM latest l JOIN current c USING (series_id, obs_date)
+"""
+
+LEADING_INDICATORS_SQL = f"""
+WITH {CLEAN_CTE}, {CURRENT_CTE},
+monthly AS (
+  SELECT series_id, CAST(date_trunc('month', obs_date) AS DATE) AS month, arg_max(value, obs_date) AS value
+  FROM current WHERE value IS NOT NULL AND obs_date <= {AS_OF} GROUP BY ALL
+),
+changes AS (
+  SELECT a.series_id, a.month, a.value - b.value AS x
+  FROM monthly a JOIN monthly b ON a.series_id = b.series_id AND b.month = a.month - INTERVAL 12 MONTH
+),
+pairs AS (
+  SELECT t.series_id AS target, s.series_id, l.lag_months, count(*) AS months, corr(t.x, s.x) AS correlation
+  FROM changes t CROSS JOIN range(13) l(lag_months)
+  JOIN changes s ON s.month = t.month - to_months(CAST(l.lag_months AS INT)) AND s.series_id <> t.series_id
+  WHERE t.series_id IN ({", ".join(f"'{t}'" for t in CORE_TICKERS)})
+  GROUP BY ALL
+  HAVING count(*) >= 24 AND min(t.x) < max(t.x) AND min(s.x) < max(s.x)
+)
+SELECT target, series_id, lag_months, months, correlation FROM pairs
+QUALIFY row_number() OVER (PARTITION BY target, series_id ORDER BY abs(correlation) DESC, lag_months) = 1
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import retrieval as rt
 from tidemark.plans.history import render_history
@@ -22,6 +23,13 @@ def embed_text_hashed(spark: SparkSession, root: str) -> DataFrame:
     return rt.embed_hashed(build_examples(spark, root), read_table(spark, root, "questions"))
 
 
+def embed_text(spark: SparkSession, root: str) -> DataFrame:
+    """A vector of meaning for every example and question text, from the trained word vectors."""
+    texts = build_examples(spark, root).select(F.lit("example").alias("source"), F.col("example_id").alias("id"), "question")
+    asked = read_table(spark, root, "questions").select(F.lit("question"), "query_id", "question")
+    return rt.embed_words(texts.unionAll(asked), read_table(spark, root, "word_vectors"), ["source", "id"])
+
+
 def nearest_examples(spark: SparkSession, root: str, k: int = rt.DEFAULT_K) -> DataFrame:
     return rt.nearest_examples(read_table(spark, root, "questions"), build_examples(spark, root), k)
 

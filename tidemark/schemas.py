@@ -87,6 +87,11 @@ MESSAGES = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+WORD_VECTORS = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("vector", T.ArrayType(T.FloatType())),
+])
+
 TABLE_SCHEMAS = {
     "observations": OBSERVATIONS,
     "fetch_batches": FETCH_BATCHES,
@@ -95,6 +100,7 @@ TABLE_SCHEMAS = {
     "examples": EXAMPLES,
     "questions": QUESTIONS,
     "messages": MESSAGES,
+    "word_vectors": WORD_VECTORS,
 }
 
 # Long daily panel as the preparation chain produces it.

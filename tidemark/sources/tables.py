@@ -21,16 +21,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
-
-
-class Tables:
-    """Lazy access to the landed tables of one folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
