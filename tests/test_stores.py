@@ -4,6 +4,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from reference import normalized
 from tidemark.operators import observations as ob
@@ -38,7 +39,7 @@ def test_upsert_idempotent_and_order_free(spark, data_dir, scratch):
     root = os.path.join(data_dir, "odd")
     clean = _clean(spark, root).checkpoint()
     expected = normalized(ob.consolidate(clean).select(*ob.CURRENT_COLUMNS).collect())
-    store = CurrentStore(spark, f"{scratch}/store", buckets=8)
+    store = CurrentStore(spark, f"{scratch}/store")
     late, early = clean.where("batch_id % 3 = 0"), clean.where("batch_id % 3 <> 0")
     store.upsert(late)
     store.upsert(early)
@@ -70,13 +71,49 @@ def test_stream_restart_equals_batch(spark, data_dir, scratch):
 
 def test_store_starts_with_a_batch_without_rows(spark, data_dir, scratch):
     clean = _clean(spark, os.path.join(data_dir, "sf0.001"))
-    store = CurrentStore(spark, f"{scratch}/store", buckets=2)
+    store = CurrentStore(spark, f"{scratch}/store")
     store.upsert(clean.limit(0))
     assert store.current().select(*ob.CURRENT_COLUMNS).count() == 0
     store.upsert(clean.where("series_id = 'UNRATE'"))
     assert store.current().count() > 0
 
 
+def test_a_stopped_upsert_loses_nothing_and_small_batches_leave_files_alone(spark, scratch, monkeypatch):
+    # Made-up fetches: batch 2 revises one value, batch 3 repeats it.
+    schema = "batch_id long, series_id string, obs_date string, value double, loaded_at string, requested_at string"
+    rows = spark.createDataFrame([
+        (1, "A", "2020-01-01", 1.0, "2024-01-01", "2024-01-01"), (1, "A", "2021-01-01", 5.0, "2024-01-01", "2024-01-01"),
+        (3, "A", "2021-01-01", 6.0, "2024-03-01", "2024-03-01"), (2, "A", "2021-01-01", 6.0, "2024-02-01", "2024-02-01"),
+        (4, "A", "2021-01-01", None, "2024-04-01", "2024-04-01")], schema)
+    rows = rows.select("batch_id", "series_id", *(F.col(c).cast(t).alias(c) for c, t in (
+        ("obs_date", "date"), ("value", "double"), ("loaded_at", "timestamp"), ("requested_at", "timestamp"))))
+    store = CurrentStore(spark, f"{scratch}/store")
+    files = lambda: {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(scratch) for f in fs
+                     if f.endswith(".parquet")}
+    store.upsert(rows.where("batch_id in (1, 3)"))
+    before, append = files(), CurrentStore._append
+
+    def stop(self, df, table):
+        if table == "current":
+            raise RuntimeError("stopped")
+        append(self, df, table)
+
+    monkeypatch.setattr(CurrentStore, "_append", stop)
+    with pytest.raises(RuntimeError):
+        store.upsert(rows.where("batch_id in (2, 4)"))
+    monkeypatch.undo()
+    assert {r.value for r in store.current().where("year(obs_date) = 2020").collect()} == {1.0}
+    store.upsert(rows.where("batch_id in (2, 4)"))
+    after = files()
+    assert before.items() <= after.items()
+    assert all("year=2021" in f for f in after.keys() - before.keys())
+    assert [(str(r.obs_date), r.value, r.n_vintages) for r in store.current().orderBy("obs_date").collect()] == [
+        ("2020-01-01", 1.0, 1), ("2021-01-01", None, 4)]
+    log = ob.revision_log(store.vintages()).where("year(obs_date) = 2021").orderBy("revision").collect()
+    assert [(r.revision, r.value, r.batch_id, r.replaced_at and r.replaced_at.month) for r in log] == [
+        (1, 5.0, 1, 2), (2, 6.0, 2, 4), (3, None, 4, None)]
+
+
 def test_created_tables_can_be_read_and_keep_their_rows(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     for _ in range(2):

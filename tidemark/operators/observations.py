@@ -78,7 +78,20 @@ def current_from_vintages(vint: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("requested_at", "batch_id", "loaded_at", "value")).alias("w"),
                  F.count(F.lit(1)).alias("n_vintages"))
             .select("series_id", "obs_date", F.col("w.value").alias("value"), F.col("w.batch_id").alias("batch_id"),
-                    F.col("w.requested_at").alias("requested_at"), "n_vintages"))
+                    F.col("w.requested_at").alias("requested_at"), "n_vintages",
+                    F.col("w.loaded_at").alias("loaded_at")))
+
+
+def revision_log(vint: DataFrame) -> DataFrame:
+    """Every change of a key's value from one fetch to the next, with the time at which the next change replaced it.
+
+    A key has at most one vintage per fetch, and the windows share one shuffle and sort.
+    """
+    fetches = Window.partitionBy("series_id", "obs_date").orderBy("requested_at", "batch_id")
+    changes = vint.withColumn("before", F.lag(F.struct("value")).over(fetches)).where(
+        F.col("before").isNull() | ~F.col("before.value").eqNullSafe(F.col("value")))
+    return changes.select("series_id", "obs_date", F.row_number().over(fetches).cast("long").alias("revision"), "value",
+                          "batch_id", "requested_at", F.lead("requested_at").over(fetches).alias("replaced_at"))
 
 
 def consolidate(clean: DataFrame) -> DataFrame:

@@ -52,18 +52,22 @@ def consolidate_observations(spark: SparkSession, root: str) -> DataFrame:
     return consolidate_into(spark, clean, work_path(spark, "current"))
 
 
-def stream_observations_to(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume the landed observation files as a stream into the store under ``out``.
+def keep_current(spark: SparkSession, landing: str, batches: DataFrame, out: str, glob: str | None = None,
+                 max_files_per_trigger: int | None = None) -> CurrentStore:
+    """Consume the observation files in ``landing`` as a stream into the store under ``out``.
 
     Runs until every available file is processed; progress in
     ``out/_progress`` lets a later call resume without reapplying rows.
     """
     store = CurrentStore(spark, f"{out}/store")
-    stream = obs_stream.observation_stream(spark, root, glob="observations*.parquet",
-                                           max_files_per_trigger=max_files_per_trigger)
-    q = obs_stream.start_current_upkeep(stream, read_table(spark, root, "fetch_batches"), store,
-                                        f"{out}/quarantine", f"{out}/_progress")
-    q.awaitTermination()
+    stream = obs_stream.observation_stream(spark, landing, glob, max_files_per_trigger)
+    obs_stream.start_current_upkeep(stream, batches, store, f"{out}/quarantine", f"{out}/_progress").awaitTermination()
+    return store
+
+
+def stream_observations_to(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    store = keep_current(spark, root, read_table(spark, root, "fetch_batches"), out, "observations*.parquet",
+                         max_files_per_trigger)
     return store.current().select(*ob.CURRENT_COLUMNS)
 
 

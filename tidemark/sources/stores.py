@@ -2,8 +2,8 @@
 
 Parquet has no transactions or keys, so each write here is shaped to be safe
 to retry: overwrites replace whole tables or whole partitions, keyed appends
-check keys before writing, and the current-values upsert is idempotent and
-independent of the order in which batches arrive.
+check keys before writing, and the current-values upsert only appends, is
+idempotent and does not depend on the order in which batches arrive.
 """
 
 from __future__ import annotations
@@ -111,71 +111,62 @@ def append_keyed(batch: DataFrame, path: str, key: list[str] | str, on_conflict:
 
 
 class CurrentStore:
-    """Current value per (series_id, obs_date), kept up to date by idempotent upserts.
-
-    Two tables live under ``path``, both partitioned by a hash bucket of the
-    series id: ``vintages`` holds the best row of every (series_id, obs_date,
-    batch_id) seen so far, and ``current`` the winner of every key with its
-    vintage count.  An upsert re-reduces only the buckets its rows touch and
-    overwrites exactly those partitions.  Because the reductions are maxima
-    and distinct-batch counts, applying a batch twice, or batches in any
-    order, leaves the same tables.
+    """Current value per (series_id, obs_date), kept up to date by appends alone.
+
+    Two tables live under ``path``, both partitioned by the year of the date:
+    ``vintages`` holds what each batch delivered for a key, and ``current``
+    gets a new row for every key that an upsert touches.  No stored file is
+    rewritten or removed, so a stop at any moment loses nothing.  A key's
+    vintages only grow in number and its winner only moves up, so its greatest
+    row is its latest.  Applying a batch twice, or batches in any order, gives
+    the same values; an upsert that stopped half-way is mended by repeating it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    VINTAGES = ("series_id string, obs_date date, batch_id long, requested_at timestamp, loaded_at timestamp, "
+                "value double")
+    CURRENT = ("series_id string, obs_date date, n_vintages long, requested_at timestamp, batch_id long, "
+               "loaded_at timestamp, value double")
+    KEY = ["series_id", "obs_date"]
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    @property
-    def vintages_path(self) -> str:
-        return f"{self.path}/vintages"
 
-    @property
-    def current_path(self) -> str:
-        return f"{self.path}/current"
+    def _read(self, table: str, schema: str) -> DataFrame:
+        path = f"{self.path}/{table}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], f"{schema}, year int")
+        return self.spark.read.schema(f"{schema}, year int").parquet(path)
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("series_id"), F.lit(self.buckets)).cast("int")
+    def vintages(self) -> DataFrame:
+        """The best row of every (series_id, obs_date, batch_id) seen so far."""
+        return vintages(self._read("vintages", self.VINTAGES))
 
     def current(self) -> DataFrame:
-        if not path_exists(self.spark, self.current_path):
-            return current_from_vintages(vintages(self.spark.createDataFrame(
-                [], "batch_id long, series_id string, obs_date date, value double, loaded_at timestamp, "
-                    "requested_at timestamp")))
-        return self.spark.read.parquet(self.current_path).drop("bucket")
+        state = F.struct("n_vintages", "requested_at", "batch_id", "loaded_at", "value")
+        return self._read("current", self.CURRENT).groupBy(*self.KEY).agg(F.max(state).alias("w")).select(*self.KEY, "w.*")
 
     def upsert(self, clean: DataFrame) -> None:
-        """Apply clean observation rows (batch_id, series_id, obs_date, value, loaded_at, requested_at)."""
-        incoming = vintages(clean)
-        touched = [r[0] for r in incoming.select(self._bucket()).distinct().collect()]
-        if not touched:
-            return
-        if not path_exists(self.spark, self.vintages_path):
-            # A new store: nothing is read back, so write directly.
-            self._write(incoming.withColumn("bucket", self._bucket()), self.vintages_path)
-            stored = self.spark.read.parquet(self.vintages_path)
-            self._write(current_from_vintages(stored.drop("bucket")).withColumn("bucket", self._bucket()),
-                        self.current_path)
-            return
-        incoming = incoming.withColumn("bucket", self._bucket())
-        old = self.spark.read.parquet(self.vintages_path).where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = vintages(old.unionByName(incoming.drop("bucket").select(*old.columns)))
-        # Materialise before overwriting the partitions it was read from.
-        merged = stage_table(merged.withColumn("bucket", self._bucket()), "store-merged")
-        cur = current_from_vintages(merged.drop("bucket")).withColumn("bucket", self._bucket())
-        with dynamic_overwrite(self.spark):
-            self._write(merged, self.vintages_path, "overwrite")
-            self._write(cur, self.current_path, "overwrite")
-
-    def _write(self, df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-        """Write partitioned by bucket, with rows clustered by bucket so a bucket is a few files, not one per task.
-
-        The rebalance hint lets adaptive execution split a bucket that holds
-        a hot series over several tasks (and merge small ones), so no single
-        task writes a skewed bucket alone.
+        """Apply clean observation rows (batch_id, series_id, obs_date, value, loaded_at, requested_at).
+
+        Only stored vintages of the years that the rows fall in are read.
         """
-        df.hint("rebalance", "bucket").write.mode(mode).partitionBy("bucket").parquet(path)
+        incoming = vintages(clean).persist()
+        try:
+            years = [r[0] for r in incoming.select(F.year("obs_date")).distinct().collect()]
+            if not years:
+                return
+            stored = self._read("vintages", self.VINTAGES).where(F.col("year").isin(years))
+            known = stored.join(incoming.select(*self.KEY), self.KEY, "left_semi").select(*incoming.columns)
+            self._append(incoming, "vintages")  # first, so that any later upsert of these keys counts them
+            self._append(current_from_vintages(vintages(known.unionByName(incoming))), "current")
+        finally:
+            incoming.unpersist()
+
+    def _append(self, rows: DataFrame, table: str) -> None:
+        """Append by year; the rebalance hint lets adaptive execution split a year that holds most rows over tasks."""
+        rows.withColumn("year", F.year("obs_date")).hint("rebalance", "year").write.mode("append") \
+            .partitionBy("year").parquet(f"{self.path}/{table}")
 
 
 class dynamic_overwrite:
