@@ -80,7 +80,7 @@ ODD = ["coerce_numeric", "ingest_observations", "consolidate_observations", "obs
        "observation_revisions", "fetch_failures", "late_arrivals", "real_time_panel", "leading_indicators", "prepare_panel", "panel_fill_report",
        "load_cycles", "build_examples", "nearest_examples", "ingest_messages", "session_activity", "live_history",
        "render_history", "yield_curve_inversions", "year_over_year_change",
-       "monthly_summary"]
+       "monthly_summary", "latest_rows", "sort_by_date", "median_short_rates"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -109,15 +109,15 @@ def series_stats_by_year(daily: DataFrame) -> DataFrame:
                  F.median("value").alias("median_value")))
 
 
-def latest_rows(daily: DataFrame) -> DataFrame:
-    """Rows at each panel's greatest date.
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Every series' daily value at its panel's last date, from the panel's observations (panel, series_id, obs_date, value).
 
-    The per-panel maximum is a small aggregate joined back on (panel, date),
-    rather than a window partitioned by panel that would put a whole panel in
-    one task.
+    No later value exists to interpolate towards, so a series stands there at its last observed value.
     """
-    last = daily.groupBy("panel").agg(F.max("date").alias("date"))
-    return daily.join(last, ["panel", "date"], "left_semi").select("panel", "series_id", "date", "value")
+    series = rows.groupBy("panel", "series_id").agg(
+        F.max("obs_date").alias("last"), F.max_by("value", F.when(F.col("value").isNotNull(), F.col("obs_date"))).alias("value"))
+    dates = series.groupBy("panel").agg(F.max("last").alias("date"))
+    return series.join(dates, "panel").select("panel", "series_id", "date", "value")
 
 
 def inversion_runs(wide: DataFrame, contraction_starts: DataFrame, long: str = "dgs10", short: str = "dgs2",

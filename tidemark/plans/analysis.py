@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import analytics as an
 from tidemark.operators import cycles as cy
-from tidemark.plans.panels import core_wide, daily_panels
+from tidemark.plans.panels import core_wide, daily_panels, panel_rows
 from tidemark.plans.questions import cycles
 from tidemark.schemas import DEFAULT_AS_OF
-from tidemark.session import stage_table
 
 PERIOD = ("2025-01-01", "2025-12-31")
 
@@ -41,7 +40,7 @@ def series_change(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, mo
 
 
 def sort_by_date(spark: SparkSession, root: str, series: str = "DGS10", as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return an.sort_by_date(daily_panels(spark, root, as_of), series)
+    return an.sort_by_date(daily_panels(spark, root, as_of, series=[series]), series)
 
 
 def top_k(spark: SparkSession, root: str, k: int = 5, descending: bool = False, start: str = "2026-01-01",
@@ -73,9 +72,8 @@ def filter_period(spark: SparkSession, root: str, start: str = "2025-01-01", end
 
 
 def latest_rows(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    # The daily panel is read twice (for each panel's last date, then its rows
-    # there), so it is staged once rather than prepared twice.
-    return an.latest_rows(stage_table(daily_panels(spark, root, as_of), "daily-panels"))
+    """The daily panels' rows at each panel's last date, without preparing the days before it."""
+    return an.latest_rows(panel_rows(spark, root, as_of))
 
 
 def rows_at_phase_bounds(spark: SparkSession, root: str, phase: str = "Contraction",

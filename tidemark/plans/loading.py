@@ -127,6 +127,7 @@ def load_csv(spark: SparkSession, root: str, panel: str = "yield_curve_prices",
 
 # ---- panel refresh --------------------------------------------------------------------------
 
+NO_ROWS = "no current observations in range"
 STATUS_SCHEMA = T.StructType([
     T.StructField("panel", T.StringType()), T.StructField("rows", T.LongType()),
     T.StructField("error", T.StringType()), T.StructField("as_of", T.StringType()),
@@ -209,7 +210,7 @@ def _write_panels(spark: SparkSession, root: str, paths: dict, panels: list[str]
     for p in panels:
         n = int(counts.get(p, 0))
         if n == 0:
-            out[p] = (0, "no current observations in range")
+            out[p] = (0, NO_ROWS)
             continue
         if p in CORE_PANELS:
             ts.wide_panel(daily.where(F.col("panel") == p), p).write.mode("overwrite").parquet(paths[p])

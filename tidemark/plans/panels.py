@@ -1,7 +1,7 @@
 """Jobs over the observation tables and the daily panels built from them.
 
 Every job takes a session and the folder that holds the landed tables, and
-returns a lazy DataFrame; nothing is collected to the driver.
+returns a DataFrame; those that align panels first store the merged rows.
 """
 
 from __future__ import annotations
@@ -64,14 +64,27 @@ def aligned_panels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
 
 
 def daily_panels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                 panels: Iterable[str] | None = None) -> DataFrame:
-    """The dense daily long panel (panel, series_id, date, value)."""
-    return ts.prepare_panel(aligned_panels(spark, root, as_of, panels))
+                 panels: Iterable[str] | None = None, series: Iterable[str] | None = None) -> DataFrame:
+    """The dense daily long panel (panel, series_id, date, value).
+
+    Given ``series``, only these are filled and expanded; their grid still has the dates of their whole panels.
+    """
+    if series is None:
+        return ts.prepare_panel(aligned_panels(spark, root, as_of, panels))
+    tickers = [s.strip().upper() for s in series]
+    if panels is None:
+        members = read_table(spark, root, "series_catalog").where(cleaning.normalize_ticker("series_id").isin(tickers))
+        panels = [r[0] for r in members.where("panel IS NOT NULL").select("panel").distinct().collect()]
+    return ts.prepare_panel(aligned_panels(spark, root, as_of, panels).where(F.col("series_id").isin(tickers)))
 
 
-def core_wide(spark: SparkSession, root: str, panel: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """A core panel's stored wide table: one row per day, one column per ticker."""
-    return ts.wide_panel(daily_panels(spark, root, as_of, [panel]), panel)
+def core_wide(spark: SparkSession, root: str, panel: str, as_of: str = DEFAULT_AS_OF,
+              columns: Iterable[str] | None = None) -> DataFrame:
+    """A core panel's stored wide table: one row per day, one column per ticker.
+
+    Given ``columns``, the others stay NULL and cost nothing; days exist only if one of ``columns`` has rows.
+    """
+    return ts.wide_panel(daily_panels(spark, root, as_of, [panel], columns), panel)
 
 
 # ---- registered jobs: (spark, root) -> DataFrame ---------------------------------------------

@@ -35,12 +35,12 @@ def cycles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def max_unemployment_last_year(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    wide = core_wide(spark, root, "economic_indicators", as_of)
+    wide = core_wide(spark, root, "economic_indicators", as_of, ["unrate"])
     return _previous_year(wide, as_of).agg(F.max("unrate").alias("max_unrate"))
 
 
 def avg_production_prev_month(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    wide = core_wide(spark, root, "production_data", as_of)
+    wide = core_wide(spark, root, "production_data", as_of, ["ipn213111s"])
     start, end = dates.month_start(_as_of(as_of), -1), dates.month_start(_as_of(as_of))
     return (wide.where((F.col("date") >= start) & (F.col("date") < end))
             .agg(F.avg("ipn213111s").alias("avg_ipn213111s")))
@@ -72,7 +72,7 @@ def unemployment_at_recession_bounds(spark: SparkSession, root: str, as_of: str
 
 
 def avg_participation_last_year(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    wide = core_wide(spark, root, "economic_indicators", as_of)
+    wide = core_wide(spark, root, "economic_indicators", as_of, ["civpart"])
     return _previous_year(wide, as_of).agg(F.avg("civpart").alias("avg_civpart"))
 
 
@@ -84,7 +84,7 @@ def two_year_yield_trailing(spark: SparkSession, root: str, as_of: str = DEFAULT
 
 
 def max_qatar_production_last_year(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    wide = core_wide(spark, root, "production_data", as_of)
+    wide = core_wide(spark, root, "production_data", as_of, ["qatngdpmombd"])
     return _previous_year(wide, as_of).agg(F.max("qatngdpmombd").alias("max_qatngdpmombd"))
 
 
@@ -99,7 +99,7 @@ def _per_tenor(agg_rows: DataFrame, tenors: list[str], name: str) -> DataFrame:
 
 
 def median_short_rates(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    wide = core_wide(spark, root, "yield_curve_prices", as_of)
+    wide = core_wide(spark, root, "yield_curve_prices", as_of, SHORT_TENORS)
     rows = wide.where((F.col("date") > dates.months_ago(_as_of(as_of), 12)) & (F.col("date") <= _as_of(as_of)))
     medians = rows.agg(*[F.median(t).alias(t) for t in SHORT_TENORS])
     return _per_tenor(medians, SHORT_TENORS, "median_value")

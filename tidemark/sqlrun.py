@@ -25,6 +25,16 @@ def guarded(sql: str) -> str:
     return f"SELECT * FROM (\n{text}\n) q"
 
 
+#: Quoted text and comments, which stay as they are, or the current date.
+TODAY = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|\b(current_date|curdate)\b(?:\s*\(\s*\))?""",
+                   re.IGNORECASE | re.DOTALL)
+
+
+def at_date(sql: str, as_of: str) -> str:
+    """The SQL text with ``as_of`` in place of the current date."""
+    return TODAY.sub(lambda found: f"DATE'{as_of}'" if found[1] else found[0], sql)
+
+
 def run_query(spark: SparkSession, sql: str, args: dict | None = None, limit: int | None = DEFAULT_ROW_CAP) -> DataFrame:
     """Analyse and return a supplied query with a row cap; refuse anything that is not a query."""
     try:
