@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequences import carry_last, previous_value, running_count, time_bucket
+from tidemark.operators.sequences import running_count, time_bucket
 
 ROLES = ("human", "ai", "system")
 ROLE_PREFIX = {"human": "Human: ", "ai": "AI: ", "system": "System: "}
@@ -44,56 +44,52 @@ def _micros(c: str) -> F.Column:
     return F.unix_micros(F.col(c))
 
 
-def mark_runs(messages: DataFrame, ttl: int = DEFAULT_TTL) -> DataFrame:
-    """Add ``run_start``: the ts of the first message of each message's run.
-
-    A gap of more than ``ttl`` seconds from the previous message (in
-    (ts, seq) order) starts a new run; a gap of exactly ``ttl`` does not.
-    The scan is split into hourly buckets per session, so one very long
-    session does not end up in a single task.
-    """
-    m = messages.withColumn("_bucket", time_bucket("ts"))
-    m = previous_value(m, ["session_id"], ["ts", "seq"], "ts", "_prev_ts")
-    starts = m.withColumn(
-        "_start", F.when(F.col("_prev_ts").isNull()
-                         | ((_micros("ts") - _micros("_prev_ts")) > F.lit(ttl * 1_000_000)), F.col("ts")))
-    m = carry_last(starts, ["session_id"], ["ts", "seq"], "_start", "run_start")
-    return m.withColumn("new_run", F.col("_start").isNotNull()).drop("_bucket", "_prev_ts", "_start")
+def mark_runs(events: DataFrame, ttl: int = DEFAULT_TTL) -> DataFrame:
+    """Add the run in force at each event: ``run_start``, its first ts; also ``last_write`` before it and ``new_run``.
 
+    A gap of more than ``ttl`` seconds from the previous message (in (ts, seq)
+    order) starts a new run; a gap of exactly ``ttl`` does not.  Events without
+    ``seq`` only read: they come after messages of the same ts and start nothing.
 
-def runs(marked: DataFrame) -> DataFrame:
-    """One row per (session_id, run_start) with the run's last ts and size."""
-    return marked.groupBy("session_id", "run_start").agg(F.max("ts").alias("run_end"),
-                                                         F.count(F.lit(1)).alias("messages"))
+    Each session is scanned by the hour, so a very long one does not end up in
+    a single task; one row per hour carries the state over to later hours.
+    """
+    is_write, longest = F.col("seq").isNotNull(), F.lit(ttl * 1_000_000)
+    write = F.when(is_write, F.col("ts"))
+    in_hour = Window.partitionBy("session_id", "_hour").orderBy("ts", F.col("seq").asc_nulls_last())
+    local = events.withColumn("_hour", time_bucket("ts")).withColumn(
+        "_before", F.last(write, True).over(in_hour.rowsBetween(Window.unboundedPreceding, -1))).withColumn(
+        "_start", F.when(_micros("ts") - _micros("_before") > longest, write)).withColumn(
+        "_run", F.last("_start", True).over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
+
+    hours = local.groupBy("session_id", "_hour").agg(F.min(write).alias("_first"), F.max(write).alias("_last"),
+                                                     F.max("_start").alias("_latest"))
+    earlier = Window.partitionBy("session_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.withColumn("_earlier", F.max("_last").over(earlier)).withColumn(
+        "_opens", F.when(F.col("_earlier").isNull() | (_micros("_first") - _micros("_earlier") > longest), F.col("_first")))
+    hours = hours.select("session_id", "_hour", "_earlier", "_opens",
+                         F.last(F.coalesce("_latest", "_opens"), True).over(earlier).alias("_carried"))
+
+    opened = F.when(F.col("ts") >= F.col("_opens"), F.col("_opens"))  # by the first message of the hour
+    return local.join(hours, ["session_id", "_hour"]).select(
+        *events.columns, F.coalesce("_run", opened, "_carried").alias("run_start"),
+        F.coalesce("_before", "_earlier").alias("last_write"),
+        (is_write & (F.col("_start").isNotNull() | (F.col("_before").isNull() & F.col("_opens").isNotNull()))).alias("new_run"))
 
 
 def live_history(messages: DataFrame, questions: DataFrame, ttl: int = DEFAULT_TTL) -> DataFrame:
     """The messages each question's session still holds when it is asked.
 
-    The run in force at ``asked_at`` is the latest run started at or before
-    it.  The session is live when ``asked_at`` is at most ``ttl`` after that
-    run's last message (a run still going on at ``asked_at`` is live).  The
-    held messages are that run's messages with ts at or before ``asked_at``,
-    found by an equi-join on (session_id, run_start).
+    Questions are read events among the messages.  The session is live when
+    the last message at or before ``asked_at`` is at most ``ttl`` older; it
+    then holds that message's run up to ``asked_at``.
     """
-    marked = mark_runs(messages, ttl)
-    run_rows = runs(marked)
-    q = questions.where(F.col("session_id").isNotNull()).select("query_id", "session_id", "asked_at")
-    events = (run_rows.select("session_id", F.col("run_start").alias("t"), F.lit(0).alias("_kind"),
-                              F.lit(None).cast("long").alias("query_id"),
-                              F.struct("run_start", "run_end").alias("_run"))
-              .unionByName(q.select("session_id", F.col("asked_at").alias("t"), F.lit(1).alias("_kind"),
-                                    "query_id", F.lit(None).cast("struct<run_start:timestamp,run_end:timestamp>")
-                                    .alias("_run"))))
-    events = events.withColumn("_bucket", time_bucket("t"))
-    located = carry_last(events, ["session_id"], ["t", "_kind"], "_run", "_in_force")
-    live = (located.where((F.col("_kind") == 1) & F.col("_in_force").isNotNull()
-                          & ((_micros("t") - F.unix_micros(F.col("_in_force.run_end"))) <= F.lit(ttl * 1_000_000)))
-            .select("query_id", "session_id", F.col("t").alias("asked_at"),
-                    F.col("_in_force.run_start").alias("run_start")))
-    held = (marked.join(live, ["session_id", "run_start"])
-            .where(F.col("ts") <= F.col("asked_at")))
-    return held.select("query_id", "session_id", "seq", "ts", "role", "text")
+    asked = questions.where(F.col("session_id").isNotNull()).select("query_id", "session_id", F.col("asked_at").alias("ts"))
+    marked = mark_runs(messages.unionByName(asked, allowMissingColumns=True), ttl)
+    live = marked.where(F.col("seq").isNull() & (_micros("ts") - _micros("last_write") <= ttl * 1_000_000)).select(
+        "query_id", "session_id", "run_start", F.col("ts").alias("asked_at"))
+    held = marked.where(F.col("seq").isNotNull()).drop("query_id").join(live, ["session_id", "run_start"])
+    return held.where(F.col("ts") <= F.col("asked_at")).select("query_id", "session_id", "seq", "ts", "role", "text")
 
 
 def _line() -> F.Column:
