@@ -1,11 +1,9 @@
-"""Ordered scans within a key that stay parallel when one key is huge.
+"""Positions within a key that are counted in parallel when one key is huge.
 
-A window partitioned by a key alone sends all of that key's rows to one
-task.  These helpers split each key's rows into time buckets: the window runs
-per (key, bucket), and a small table with one row per (key, bucket) carries
-values across bucket boundaries.  The carry table has one row per active
-bucket, so even a key holding a large share of all rows is spread over many
-tasks.  Results equal those of a single window over the key.
+A window partitioned by a key alone sends all of that key's rows to one task.
+Here the window runs per key and time bucket, and a small table with one row
+per key and bucket carries the count over.  Results equal those of a single
+window over the key.
 """
 
 from __future__ import annotations
@@ -20,53 +18,6 @@ def time_bucket(ts: str, seconds: int = BUCKET_SECONDS) -> Column:
     return F.floor(F.unix_seconds(F.col(ts)) / F.lit(seconds)).cast("bigint")
 
 
-def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-                   bucket: str = "_bucket") -> DataFrame:
-    """``out`` = ``value`` of the previous row in (keys, order); NULL on each key's first row.
-
-    ``df`` must carry the ``bucket`` column, non-decreasing in ``order``.
-    """
-    wl = Window.partitionBy(*keys, bucket).orderBy(*order)
-    local = df.withColumn("_prev", F.lag(value).over(wl)).withColumn("_rn", F.row_number().over(wl))
-    last = df.groupBy(*keys, bucket).agg(F.max_by(F.col(value), F.struct(*order)).alias("_last"))
-    wb = Window.partitionBy(*keys).orderBy(bucket)
-    carry = last.select(*keys, bucket, F.lag("_last").over(wb).alias("_carry"))
-    joined = local.join(carry, [*keys, bucket], "left")
-    return (joined.withColumn(out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev")))
-            .drop("_prev", "_rn", "_carry"))
-
-
-def carry_last(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-               bucket: str = "_bucket") -> DataFrame:
-    """``out`` = the last non-NULL ``value`` at or before each row in (keys, order)."""
-    wl = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = df.withColumn("_local", F.last(value, ignorenulls=True).over(wl))
-    last = (df.where(F.col(value).isNotNull()).groupBy(*keys, bucket)
-            .agg(F.max_by(F.col(value), F.struct(*order)).alias("_last")))
-    return _carry_join(local, last, keys, bucket, out)
-
-
-def _carry_join(local: DataFrame, last: DataFrame, keys: list[str], bucket: str, out: str) -> DataFrame:
-    """Attach to each row the last non-NULL value of all earlier buckets of its key.
-
-    ``last`` has one row per (key, bucket) that has a value.  For every bucket
-    of ``local`` the carry is the value of the greatest earlier bucket in
-    ``last``: an as-of lookup done by a window over the union of the bucket
-    lists, which has one row per active bucket of the key.
-    """
-    # Bucket rows sort before the value row of the same bucket, so a bucket
-    # only sees values of strictly earlier buckets.
-    values = last.select(*keys, bucket, F.col("_last").alias("_v"), F.lit(1).alias("_src"))
-    buckets = (local.select(*keys, bucket).distinct()
-               .withColumn("_v", F.lit(None).cast(values.schema["_v"].dataType)).withColumn("_src", F.lit(0)))
-    both = values.unionByName(buckets)
-    w = Window.partitionBy(*keys).orderBy(bucket, "_src").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (both.withColumn("_carry", F.last("_v", ignorenulls=True).over(w))
-             .where(F.col("_src") == 0).select(*keys, bucket, "_carry"))
-    joined = local.join(carry, [*keys, bucket], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop("_local", "_carry")
-
-
 def running_count(df: DataFrame, keys: list[str], order: list[str], out: str, bucket: str = "_bucket") -> DataFrame:
     """``out`` = 1-based position of each row in (keys, order)."""
     wl = Window.partitionBy(*keys, bucket).orderBy(*order)
