@@ -125,23 +125,21 @@ def read_series(current: DataFrame, catalog: DataFrame, series: Iterable[str] |
 
 
 def quality_report(obs: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per normalised ticker: raw, repeated, NULL, '.'-marked, unparseable and quarantined row counts."""
-    joined = _with_batch(obs, batches)
-    per_row = joined.select(
-        normalize_ticker("series_id").alias("series_id"), "batch_id", "obs_date", "value", "loaded_at",
-        F.col("series_id").alias("raw_series_id"), "requested_at")
-    counts = per_row.groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.count_if(F.trim(strip_quotes("value")) == F.lit(".")).alias("missing_marker"),
-        F.count_if(F.col("value").isNotNull() & coerce_numeric(strip_quotes("value")).isNull()).alias("unparseable"),
-        F.count_if(F.col("obs_date").isNull() | F.col("requested_at").isNull()).alias("quarantined"),
-        F.countDistinct("batch_id").alias("batches"))
-    distinct_rows = (per_row.select("raw_series_id", "batch_id", "obs_date", "value", "loaded_at", "series_id")
-                     .distinct().groupBy("series_id").agg(F.count(F.lit(1)).alias("distinct_rows")))
-    return (counts.join(distinct_rows, "series_id")
-            .select("series_id", "raw_rows", (F.col("raw_rows") - F.col("distinct_rows")).alias("repeated_rows"),
-                    "null_values", "missing_marker", "unparseable", "quarantined", "batches"))
+    """Per normalised ticker: raw, repeated, NULL, '.'-marked, unparseable and quarantined row counts.
+
+    Equal rows are put together once, with their number; all counts come from that.
+    """
+    copies = obs.groupBy("batch_id", "series_id", "obs_date", "value", "loaded_at").agg(F.count("*").alias("n"))
+    rows = _with_batch(copies, batches).withColumn("series_id", normalize_ticker("series_id"))
+    rows_where = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    return rows.groupBy("series_id").agg(
+        F.sum("n").alias("raw_rows"),
+        (F.sum("n") - F.count("*")).alias("repeated_rows"),
+        rows_where(F.col("value").isNull()).alias("null_values"),
+        rows_where(F.trim(strip_quotes("value")) == F.lit(".")).alias("missing_marker"),
+        rows_where(F.col("value").isNotNull() & coerce_numeric(strip_quotes("value")).isNull()).alias("unparseable"),
+        rows_where(F.col("obs_date").isNull() | F.col("requested_at").isNull()).alias("quarantined"),
+        F.count_distinct("batch_id").alias("batches"))
 
 
 def revisions(clean: DataFrame) -> DataFrame:
@@ -162,11 +160,12 @@ def revisions(clean: DataFrame) -> DataFrame:
 def fetch_failures(batches: DataFrame, obs: DataFrame) -> DataFrame:
     """Fetches whose status is not 'ok', with delivered row counts and requested series never delivered."""
     failed = batches.where(F.lower(F.trim("status")) != F.lit("ok"))
-    delivered_rows = obs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_delivered"))
-    delivered_series = obs.select("batch_id", normalize_ticker("series_id").alias("sid")).distinct()
+    delivered = obs.join(failed.select("batch_id"), "batch_id", "left_semi").groupBy(
+        "batch_id", normalize_ticker("series_id").alias("sid")).agg(F.count("*").alias("n"))
+    delivered_rows = delivered.groupBy("batch_id").agg(F.sum("n").alias("rows_delivered"))
     requested = (failed.select("batch_id", F.explode("series_ids").alias("sid"))
                  .select("batch_id", normalize_ticker("sid").alias("sid")).where(F.col("sid").isNotNull()).distinct())
-    missing = (requested.join(delivered_series, ["batch_id", "sid"], "left_anti")
+    missing = (requested.join(delivered, ["batch_id", "sid"], "left_anti")
                .groupBy("batch_id").agg(F.count(F.lit(1)).alias("missing_series")))
     return (failed.join(delivered_rows, "batch_id", "left").join(missing, "batch_id", "left")
             .select("batch_id", "panel", "status", "error", "requested_at",
