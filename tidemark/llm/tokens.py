@@ -20,6 +20,7 @@ from tidemark.session import ship_package
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 8
+LONG_SPACE = 1 << 14  # characters of white space in a row; tiktoken's pattern overflows its stack at about a million
 
 
 class _Unsplittable(Exception):
@@ -55,6 +56,7 @@ class Encoder(dict):
                  if token not in self.special}
         self._bpe = tiktoken.Encoding("byte-bpe", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=self.special)
         self._parts = regex.compile(PARTS)
+        self._long_space = regex.compile(rf"\s{{{LONG_SPACE},}}+")
         self._specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
 
     def _encode(self, text: str) -> bytes:
@@ -93,7 +95,23 @@ class Encoder(dict):
         return found
 
     def encode(self, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> Iterator[bytes]:
-        """Ids of the text, in pieces of about ``chunk`` characters, the same as if it were encoded at once.
+        """Ids of the text, in pieces, the same as if it were encoded at once.
+
+        Long white space is a part of its own and is merged without the pattern.  Its last character belongs to what
+        follows, unless that is a special token or the end.
+        """
+        start = 0
+        for space in self._long_space.finditer(text) if len(text) >= LONG_SPACE else ():
+            end = space.end()
+            if end < len(text) and not self._specials.match(text, end):
+                end -= 1
+            yield from self._chunks(text[start:space.start()], chunk, overlap)
+            yield np.array(self._bpe._encode_single_piece(text[space.start():end]), "<u4").tobytes()
+            start = end
+        yield from self._chunks(text[start:], chunk, overlap)
+
+    def _chunks(self, text: str, chunk: int, overlap: int) -> Iterator[bytes]:
+        """Ids of a text without long white space, in pieces of about ``chunk`` characters.
 
         A chunk overlaps the next.  Both are parted on their own and spliced where both begin a part after a character
         other than white space.  The left chunk is right up to there: a part depends on the text before it only
