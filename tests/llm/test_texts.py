@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.contamination import find_contamination
 from tidemark.llm.lines import drop_common_lines
 from tidemark.llm.neardup import near_duplicates
-from tidemark.llm.sharding import assign_shards
+from tidemark.llm.sharding import assign_shards, write_shards
 from tidemark.llm.substrings import SuffixAutomaton, drop_repeated_spans
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -122,6 +122,14 @@ def test_shards_fit_and_split_only_where_needed(make_docs):
         assert sum(n for other, n in size.items() if other.startswith(shard[:-1])) > 1000
 
 
+def test_every_row_is_written_to_a_shard_once(spark, scratch):
+    rows = [(None, "a"), (None, "b"), (1, "c"), (1, "c"), (1, "d"), *((i, "x" * 50) for i in range(2, 40))]
+    write_shards(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch}/shards", shard_bytes=500)
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert collections.Counter((r["doc_id"], r["text"]) for r in written.collect()) == collections.Counter(rows)
+    assert written.select("shard").distinct().count() > 1
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, drop_repeated_spans, drop_common_lines, assign_shards])
 def test_empty_tables_and_rows_without_id(spark, make_docs, operator):
     assert operator(make_docs(["x"]).limit(0)).count() == 0

@@ -74,10 +74,11 @@ def _directory(placed: DataFrame, start: int, end: int, shard_bytes: int) -> Dat
 
 def write_shards(docs: DataFrame, path: str, shard_bytes: int = 64 << 20, id_col: str = "doc_id",
                  text_col: str = "text") -> None:
-    """Write the documents to ``path`` as Parquet, one folder a shard (``shard=b<bits>``).
+    """Write every row of the documents to ``path`` once, as Parquet with one folder a shard (``shard=b<bits>``).
 
-    The ids must be unique and not null.
+    Rows with equal ids, null included, are in one shard.
     """
     shards = assign_shards(docs, shard_bytes, id_col, text_col).select(
-        F.col(id_col), F.concat(F.lit("b"), "shard_id").alias("shard"))
-    docs.join(shards, id_col).repartition("shard").write.partitionBy("shard").parquet(path)
+        F.col(id_col).alias("shard_of"), F.concat(F.lit("b"), "shard_id").alias("shard")).distinct()
+    docs.join(shards, F.col(id_col).eqNullSafe(F.col("shard_of"))).drop("shard_of").repartition("shard") \
+        .write.partitionBy("shard").parquet(path)
