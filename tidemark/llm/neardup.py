@@ -1,10 +1,10 @@
-"""Near-duplicate documents: a Jaccard join on word shingles with adaptive multi-match prefixes.
+"""Near-duplicate documents: a Jaccard join on word shingles with multi-match prefixes.
 
 Two sets with a similarity of at least s share at least s * n of the n shingles of either.  So, in any fixed order of
 all shingles, the first (1 - s) * n + m shingles of both hold m common ones.  The join uses this three times:
 
 1. Every document gives the prefix for a share of its size as m.  Documents that match too few shingles have no partner.
-2. Those left that have many candidates lengthen their prefix to the whole set, and must match s * n of its shingles.
+2. Those left lengthen their prefix to the whole set, and must match s * n of its shingles.
 3. Their shingles are ordered by how few documents have them, and the shortest prefixes (m = 1) tie documents to
    families, within which the sets are compared.
 
