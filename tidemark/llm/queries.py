@@ -11,10 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.bytebpe import decode_ids, encode_texts
 from tidemark.llm.contamination import find_contamination
 from tidemark.llm.lines import drop_common_lines
+from tidemark.llm.merkle import verify_rows
 from tidemark.llm.neardup import near_duplicates
 from tidemark.llm.packing import pack_documents
+from tidemark.llm.runs import collapse_runs
 from tidemark.llm.sharding import assign_shards
 from tidemark.llm.substrings import drop_repeated_spans
 from tidemark.llm.tokens import count_tokens
@@ -102,3 +105,30 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of tokens of every document, and whether it exceeds a context of 1024."""
     counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_path())
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How many runs of repeated words each document has, which is the most repetitive, and what is left without repeats."""
+    found = collapse_runs(docs).withColumn("most", F.array_min(F.transform("runs", lambda run: F.struct(
+        (-run["length"] / run["period"]).alias("order"), run["start"], run["period"], run["length"]))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document under the multilingual vocabulary, and the bytes that they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = encode_texts(read_table(spark, folder, "documents"), path)
+    keyed = encoded.withColumn("doc", F.struct("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256")))
+    return decode_ids(keyed, path, id_col="doc").select("doc.*", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def manifest_report(docs: DataFrame, received: dict[str, str]) -> DataFrame:
+    """Check every document, as received, against the manifest of the original table; ``received`` as in verify_rows."""
+    checked = verify_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], received)
+    siblings = F.array_join(F.transform("proof", lambda run: F.concat(run["before"], run["after"])), "")
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                          "verified")
