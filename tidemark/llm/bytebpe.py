@@ -12,6 +12,7 @@ import hashlib
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -40,24 +41,29 @@ def byte_characters() -> list[str]:
 class ByteBpe:
     """Encoder and decoder of one vocabulary; it remembers the ids of short words it met lately."""
 
-    MOST_WORDS, LONGEST_WORD = 150_000, 40
+    MOST_WORDS, LONGEST_WORD = 100_000, 40
 
     def __init__(self, ranks: bytes):
         """``ranks`` has a line for each token: its bytes in base64, a space and its rank, which is also its id."""
         rank = {base64.b64decode(token): int(number) for token, number in map(bytes.split, ranks.splitlines()) if token}
         self.bytes_of = dict(zip(rank.values(), rank))
+        self.length = np.zeros(max(self.bytes_of, default=0) + 1, np.int64)
+        self.length[list(self.bytes_of)] = [len(token) for token in self.bytes_of.values()]
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    @cached_property
+    def model(self) -> models.BPE:
+        """The merges, which only encoding needs."""
+        rank = {token: number for number, token in self.bytes_of.items()}
         characters = byte_characters()
         name = {token: "".join(map(characters.__getitem__, token)) for token in rank}
+        self.character = dict(enumerate(characters))
+        self.number = {name[token]: number for token, number in rank.items()}
         # Any two tokens that make up a third may merge into it; the lowest rank goes first.
         merges = [(name[token[:i]], name[token[i:]]) for token in sorted(rank, key=rank.get)
                   for i in range(len(token) - 1, 0, -1) if token[:i] in rank and token[i:] in rank]
-        self.number = {name[token]: number for token, number in rank.items()}
-        self.model = models.BPE(self.number, merges)
-        self.character = dict(enumerate(characters))
-        self.length = np.zeros(max(self.bytes_of, default=0) + 1, np.int64)
-        self.length[list(self.bytes_of)] = [len(token) for token in self.bytes_of.values()]
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        return models.BPE(self.number, merges)
 
     def _met(self, word: str) -> bytes:
         """Ids of a word that is not among the recent ones."""
@@ -69,12 +75,12 @@ class ByteBpe:
         return found
 
     def _merged(self, word: str) -> bytes:
-        ids = array("I")
+        ids, model = array("I"), self.model
         for part in PARTS.findall(word):
             written = part.encode().decode("latin-1").translate(self.character)
             whole = self.number.get(written)
             if whole is None:
-                ids.extend([token.id for token in self.model.tokenize(written)])
+                ids.extend([token.id for token in model.tokenize(written)])
             else:
                 ids.append(whole)
         return np.asarray(ids, "<u4").tobytes()
