@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import time
 from collections.abc import Iterable
 from functools import reduce
@@ -15,15 +16,18 @@ from pyspark.sql import types as T
 from tidemark.operators import cycles as cy
 from tidemark.operators import observations as ob
 from tidemark.operators import timeseries as ts
-from tidemark.plans.panels import aligned_panels, core_wide
+from tidemark.plans.panels import aligned_panels, core_wide, panel_vintages
 from tidemark.schemas import CORE_PANELS, DEFAULT_AS_OF, wide_schema
 from tidemark.session import stage_table, work_path
 from tidemark.sources import csv as csvio
+from tidemark.sources.panelstore import PanelStore
 from tidemark.sources.stores import (CurrentStore, create_tables, dynamic_overwrite, overwrite_cycles, path_exists,
                                      read_stored, write_table)
 from tidemark.sources.tables import read_table, table_path
 from tidemark.streaming import observations as obs_stream
 
+log = logging.getLogger(__name__)
+
 
 # ---- observations ---------------------------------------------------------------------------
 
@@ -220,3 +224,18 @@ def _write_panels(spark: SparkSession, root: str, paths: dict, panels: list[str]
 
 def refresh_panels(spark: SparkSession, root: str) -> DataFrame:
     return refresh_panels_to(spark, root, work_path(spark, "warehouse"))
+
+
+def refresh_changed_panels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, cutoff: str = "2026-06-01",
+                           path: str | None = None) -> DataFrame:
+    """Store the daily panels of all rows loaded before ``cutoff``, then bring them up to date with those loaded since.
+
+    Returns the stored days; ``changed`` tells whether the later rows changed anything in the panel.
+    """
+    store = PanelStore(spark, path or work_path(spark, "panels"))
+    landed = panel_vintages(spark, root, as_of)
+    store.refresh(landed.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp")))
+    changed, errors = store.refresh(landed.where(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp")))
+    for panel, error in errors.items():
+        log.warning("%s keeps its old days: %s", panel, error)
+    return store.daily().withColumn("changed", F.col("panel").isin(changed))

@@ -32,6 +32,21 @@ def series_rows(spark: SparkSession, root: str, series: Iterable[str] | None = N
                           series, start, end)
 
 
+def panel_vintages(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                   panels: Iterable[str] | None = None) -> DataFrame:
+    """Clean rows of every series assigned to a panel, over the full history up to ``as_of``.
+
+    The date bounds reach the Parquet scan, and the join with the (small) catalog drops other series before any shuffle.
+    """
+    catalog = read_table(spark, root, "series_catalog").where(F.col("panel").isNotNull())
+    if panels is not None:
+        catalog = catalog.where(F.col("panel").isin(list(panels)))
+    members = catalog.select(cleaning.normalize_ticker("series_id").alias("series_id"), "panel")
+    good, _ = ob.split_observations(read_table(spark, root, "observations"), read_table(spark, root, "fetch_batches"))
+    good = good.where(F.col("obs_date").between(F.lit(HISTORY_START).cast("date"), F.lit(as_of).cast("date")))
+    return good.join(members, "series_id")
+
+
 def panel_rows(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                panels: Iterable[str] | None = None) -> DataFrame:
     """Input of alignment: full-history current rows of every series assigned to a panel.
