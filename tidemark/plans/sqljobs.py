@@ -6,14 +6,17 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.cleaning import trim_space
+from tidemark.operators.retrieval import build_examples, nearest_examples, strip_ws
+from tidemark.operators.templates import adapt
 from tidemark.plans.loading import NO_ROWS, refresh_panels_to
 from tidemark.schemas import CORE_PANELS, DEFAULT_AS_OF
-from tidemark.session import work_path
+from tidemark.session import ship_package, stage_table, work_path
 from tidemark.sources.stores import read_stored, stored_schemas
 from tidemark.sources.tables import read_table
 from tidemark.sqlrun import at_date, guarded, register_tables, run_query as run_sql
@@ -109,6 +112,18 @@ def store_answer(spark: SparkSession, folder: str, as_of: str, numbered: tuple[i
         log.warning("no answer from %r: %s", sql, exc)
 
 
+def stored_answers(spark: SparkSession, root: str, asked: DataFrame, as_of: str, warehouse: str | None) -> DataFrame:
+    """Run each distinct ``sql_query`` of ``asked`` once over the stored tables; texts that fail have no row."""
+    register_panels(spark, root, as_of, warehouse)
+    folder = work_path(spark, "answers")
+    spark.createDataFrame([], ANSWERS).write.parquet(f"{folder}/text=0")
+    texts = asked.where(F.col("sql_query").isNotNull()).select("sql_query").distinct()
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        list(pool.map(partial(store_answer, spark, folder, as_of),
+                      enumerate((row["sql_query"] for row in texts.toLocalIterator()), 1)))
+    return spark.read.schema(ANSWERS).parquet(folder)
+
+
 def answer_questions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Answer each question from the newest example that asks the same, whatever its case and spacing.
 
@@ -120,14 +135,42 @@ def answer_questions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
         F.max_by(F.struct("example_id", "sql_query"), "example_id").alias("example"))
     asked = read_table(spark, root, "questions").select("query_id", wording).where("wording <> ''")
     matched = asked.join(examples, "wording", "left").select("query_id", "example.*")
-    register_panels(spark, root, as_of, warehouse)
-    folder = work_path(spark, "answers")
-    spark.createDataFrame([], ANSWERS).write.parquet(f"{folder}/text=0")
-    texts = matched.where(F.col("sql_query").isNotNull()).select("sql_query").distinct()
-    with ThreadPoolExecutor(AT_ONCE) as pool:
-        list(pool.map(partial(store_answer, spark, folder, as_of),
-                      enumerate((row["sql_query"] for row in texts.toLocalIterator()), 1)))
-    answers = spark.read.schema(ANSWERS).parquet(folder)
+    answers = stored_answers(spark, root, matched, as_of, warehouse)
     status = F.when(F.col("example_id").isNull(), "unmatched").when(F.col("result_rows").isNull(), "failed").otherwise("answered")
     return matched.join(answers, "sql_query", "left").select(
         "query_id", "example_id", status.alias("status"), "result_rows", "value", "answer")
+
+
+def match_reworded(questions: DataFrame, corpus: DataFrame, max_distance: float) -> DataFrame:
+    """Each asked question with its nearest example and that example's SQL, given the question's own slots.
+
+    ``sql_query`` is NULL if the example is farther than ``max_distance`` or its question has other kinds of slots.
+    """
+    ship_package(corpus.sparkSession)
+
+    @F.pandas_udf("string")
+    def adapted(sql: pd.Series, example: pd.Series, asked: pd.Series) -> pd.Series:
+        return pd.Series(list(map(adapt, sql, example, asked)), dtype=object)
+
+    corpus = corpus.where(F.col("sql_query").isNotNull())
+    nearest = stage_table(nearest_examples(questions, corpus, k=1).drop("rank"), "nearest")
+    asked = questions.where(strip_ws("question") != "").select("query_id", F.col("question").alias("asked"))
+    pairs = nearest.where(F.col("distance") <= max_distance).join(corpus.select("example_id", "question", "sql_query"), "example_id").join(asked, "query_id")
+    wordings = pairs.select("sql_query", "question", "asked").distinct().withColumn(
+        "own_sql", adapted("sql_query", "question", "asked"))
+    near = pairs.join(wordings, ["sql_query", "question", "asked"]).select("query_id", F.col("own_sql").alias("sql_query"))
+    return asked.select("query_id").join(nearest, "query_id", "left").join(near, "query_id", "left")
+
+
+def answer_reworded_questions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, max_distance: float = 0.8,
+                              warehouse: str | None = None) -> DataFrame:
+    """Answer questions that no example asks in the same words, by the nearest example's SQL with the asked slots.
+
+    A question that is too far from all examples, or asks for other kinds of things, is left unmatched, not guessed.
+    """
+    matched = stage_table(match_reworded(read_table(spark, root, "questions"), build_examples(read_table(spark, root, "examples")),
+                                         max_distance), "reworded")
+    answers = stored_answers(spark, root, matched, as_of, warehouse)
+    status = F.when(F.col("sql_query").isNull(), "unmatched").when(F.col("result_rows").isNull(), "failed").otherwise("answered")
+    return matched.join(answers, "sql_query", "left").select(
+        "query_id", "example_id", "distance", status.alias("status"), "sql_query", "result_rows", "value")
