@@ -108,6 +108,22 @@ def test_common_lines_go_everywhere(make_docs):
     assert nine == 0
 
 
+def test_lines_match_a_plain_count(spark):
+    r = random.Random(6)
+    line = lambda: r.choice(["Menu", " menu ", "", "\x0b", "é", "É", "x\r", *(f"own {r.randrange(99)}" for _ in range(6))])
+    rows = [(r.choice([None, *range(70)]), "\n".join(line() for _ in range(r.randint(1, 9)))) for _ in range(150)]
+    rows += [(200, "\n".join(["menu"] * 150_000 + [f"l{i}" for i in range(150_000)]))] + rows[:5]
+    key = lambda text: text.strip(" \t\n\v\f\r").translate(LOWER)
+    owners = collections.defaultdict(set)
+    for i, text in rows:
+        for part in text.split("\n"):
+            owners[key(part)].add(i)
+    kept = lambda text: [part for part in text.split("\n") if not key(part) or len(owners[key(part)]) < 10]
+    want = collections.Counter((i, "\n".join(kept(t)), t.count("\n") + 1, t.count("\n") + 1 - len(kept(t))) for i, t in rows)
+    got = drop_common_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert collections.Counter(map(tuple, got)) == want
+
+
 def test_shards_fit_and_split_only_where_needed(make_docs):
     texts = [None, ""] + ["x" * (i % 50) for i in range(400)] + ["y" * 3000]
     rows = assign_shards(make_docs(texts), shard_bytes=1000).collect()
