@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,10 +87,38 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_path(spark, name)
+    for staged in _TEMPORARY[-1:]:
+        staged.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+_TEMPORARY: list[list[str]] = []  # the folders that each open block of temporary_tables has staged
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove all tables staged within the block at its end.
+
+    Whatever is read from them later must have been written by then, with ``keep_table`` for instance.  Only folders
+    that ``stage_table`` made within the block go.
+    """
+    _TEMPORARY.append([])
+    try:
+        yield
+    finally:
+        for path in _TEMPORARY.pop():
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def keep_table(df: DataFrame, name: str) -> DataFrame:
+    """Like ``stage_table``, but the table outlives the block of ``temporary_tables`` that it is made in."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
