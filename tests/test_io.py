@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reference import normalized
+from tidemark.plans import loading
 from tidemark.plans.loading import refresh_panels_to
 from tidemark.plans.panels import core_wide
 from tidemark.schemas import wide_schema
@@ -91,3 +92,20 @@ def test_refresh_tells_what_the_stored_panel_holds(spark, data_dir, scratch):
 
 def test_created_tables_can_be_read_while_empty(spark, scratch):
     assert all(read_stored(spark, scratch, name).count() == 0 for name in create_tables(spark, scratch))
+
+
+def test_a_stop_between_two_panels_keeps_the_first(spark, data_dir, scratch, monkeypatch):
+    root, panels = os.path.join(data_dir, "sf0.001"), ["economic_indicators", "yield_curve_prices"]
+    wide, written = loading.ts.wide_panel, []
+
+    def stop_at_second(daily, panel):
+        written.append(panel)
+        if len(written) == 2:
+            raise KeyboardInterrupt
+        return wide(daily, panel)
+
+    monkeypatch.setattr(loading.ts, "wide_panel", stop_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        refresh_panels_to(spark, root, scratch, panels=panels)
+    assert all(r["error"] is None for r in refresh_panels_to(spark, root, scratch, panels=panels).collect())
+    assert written == [*panels, panels[1]]

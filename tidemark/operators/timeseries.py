@@ -41,17 +41,19 @@ def align_series(rows: DataFrame, time: str = "obs_date", spread: int | None = N
 
     Every series of a panel needs every grid date of that panel.  Joined on
     the panel alone, one task would build a whole panel's frame, however many
-    series it has.  Instead each series is hashed to one of ``spread`` slots
-    (the shuffle partition count by default) and each grid date is copied to
-    every slot, so a large panel's frame is built by many tasks.  The grid
-    has at most one row per panel and calendar day, so the copies stay small.
+    series it has.  Instead each series is hashed to a slot of its panel and
+    each grid date is copied to every slot, so a large panel's frame is built
+    by many tasks.  A panel has no more slots than series, and at most
+    ``spread`` (the shuffle partition count by default), so the copies never
+    outgrow the frame itself.
     """
     obs = rows.select("panel", "series_id", F.col(time).alias("date"), F.col("value").cast("double"))
-    n = _slots(rows, spread)
-    grid = (obs.select("panel", "date").distinct()
-            .withColumn("_slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))))
-    members = (obs.select("panel", "series_id").distinct()
-               .withColumn("_slot", F.pmod(F.xxhash64("series_id"), F.lit(n).cast("long"))))
+    members = obs.select("panel", "series_id").distinct()
+    slots = members.groupBy("panel").agg(F.least(F.count("*"), F.lit(_slots(rows, spread))).alias("_slots"))
+    grid = obs.select("panel", "date").distinct().join(slots, "panel").select(
+        "panel", "date", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slots") - 1)).alias("_slot"))
+    members = members.join(slots, "panel").select(
+        "panel", "series_id", F.pmod(F.xxhash64("series_id"), "_slots").alias("_slot"))
     frame = grid.join(members, ["panel", "_slot"]).select(
         "panel", "series_id", "date", F.lit(None).cast("double").alias("value"), F.lit(0).alias("_obs"))
     tagged = obs.withColumn("_obs", F.lit(1)).unionByName(frame)

@@ -6,7 +6,7 @@ import hashlib
 import json
 import logging
 import time
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -193,33 +193,30 @@ def refresh_panels_to(spark: SparkSession, root: str, warehouse: str, as_of: str
 
     if pending:
         try:
-            record(_write_panels(spark, root, paths, pending, as_of))
+            _write_panels(spark, root, paths, pending, as_of, record)
         except Exception:
-            for p in pending:
+            for p in [p for p in pending if p not in results]:
                 try:
-                    record(_write_panels(spark, root, paths, [p], as_of))
+                    _write_panels(spark, root, paths, [p], as_of, record)
                 except Exception as exc:
                     results[p] = (0, f"{type(exc).__name__}: {exc}")
     status = [(p, int(results[p][0]), results[p][1]) for p in panels]
     return spark.createDataFrame(status, "panel string, rows bigint, error string")
 
 
-def _write_panels(spark: SparkSession, root: str, paths: dict, panels: list[str], as_of: str) -> dict:
+def _write_panels(spark: SparkSession, root: str, paths: dict, panels: list[str], as_of: str,
+                  record: Callable[[dict], None]) -> None:
+    """Write the panels' tables; ``record`` gets each panel as soon as all of its tables are written."""
     daily = stage_table(ts.prepare_panel(aligned_panels(spark, root, as_of, panels)), "daily-panels")
     with dynamic_overwrite(spark):
         daily.write.mode("overwrite").partitionBy("panel").parquet(paths["daily_panels"])
     # The stored table may hold partitions of earlier runs, so the rows of this run are counted.
     counts = {r["panel"]: r["n"] for r in daily.groupBy("panel").agg(F.count(F.lit(1)).alias("n")).collect()}
-    out = {}
-    for p in panels:
-        n = int(counts.get(p, 0))
-        if n == 0:
-            out[p] = (0, NO_ROWS)
-            continue
-        if p in CORE_PANELS:
-            ts.wide_panel(daily.where(F.col("panel") == p), p).write.mode("overwrite").parquet(paths[p])
-        out[p] = (n, None)
-    return out
+    record({p: (int(counts.get(p, 0)), None if p in counts else NO_ROWS) for p in panels
+            if p not in CORE_PANELS or p not in counts})
+    for p in [p for p in panels if p in CORE_PANELS and p in counts]:
+        ts.wide_panel(daily.where(F.col("panel") == p), p).write.mode("overwrite").parquet(paths[p])
+        record({p: (int(counts[p]), None)})
 
 
 def refresh_panels(spark: SparkSession, root: str) -> DataFrame:
