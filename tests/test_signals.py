@@ -8,8 +8,8 @@ import random
 import numpy as np
 import pytest
 
-from tidemark.operators.signals import (NOISE_RATIOS, best_turns, fill_from_past, fit_ratio, turning_points,
-                                        yield_curve_factors)
+from tidemark.operators.signals import (NOISE_RATIOS, best_turns, fill_from_past, fit_ratio, monthly_counts,
+                                        rolling_statistics, turning_points, yield_curve_factors)
 
 
 def plain_turns(values):
@@ -114,3 +114,23 @@ def test_yield_curves_match_a_dense_solve(spark):
             fit = np.linalg.lstsq(design, y, rcond=None)[0]
             want = [len(held), *fit, math.sqrt(np.mean((design @ fit - y) ** 2))]
             assert list(got[day][1:]) == pytest.approx(want, rel=1e-6, abs=1e-7)
+
+
+def test_rolling_statistics_match_daily_rows(spark):
+    r, first = random.Random(5), dt.date(2020, 1, 20)
+    rows = [("p", series, first + dt.timedelta(k), value) for series, pick in [
+        ("A", lambda k: r.choice([None, r.uniform(-5, 5), 1.0])), ("STEP", lambda k: float(k // 90)), ("NONE", lambda k: None)]
+        for k in range(500) for value in [pick(k)]]
+    daily = spark.createDataFrame(rows, "panel string, series_id string, date date, value double")
+    got = {(g["series_id"], g["month"], g["window_months"]): g for g in rolling_statistics(monthly_counts(daily), (1, 12)).collect()}
+    number = lambda day: 12 * day.year + day.month
+    last = number(rows[499][2])
+    assert len(got) == 3 * (last - number(first) + 1 + last - number(first) + 1 - 11)
+    for (series, month, window), g in got.items():
+        held = sorted(v for _, s, day, v in rows if s == series and 0 <= number(month) - number(day) < window and v is not None)
+        assert g["days"] == len(held)
+        if not held:
+            assert list(g[5:]) == [None] * 6
+            continue
+        assert (g["min_value"], g["max_value"], g["avg_value"]) == (held[0], held[-1], pytest.approx(sum(held) / len(held)))
+        assert [g["p10"], g["median_value"], g["p90"]] == [held[-(-len(held) * k // 10) - 1] for k in (1, 5, 9)]

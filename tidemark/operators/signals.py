@@ -166,3 +166,48 @@ def yield_curve_factors(yields: DataFrame, least: int = 5) -> DataFrame:
     misses = F.expr("aggregate(points, 0D, (sum, p) -> sum + pow(p.y - level - slope * p.f - curvature * p.g, 2))")
     return fitted.select(F.col("obs_date").alias("date"), "tenors", "level", "slope", "curvature",
                          F.sqrt(misses / F.col("tenors")).alias("fit_error"))
+
+
+# ---- rolling statistics ---------------------------------------------------------------------
+
+def monthly_counts(daily: DataFrame) -> DataFrame:
+    """One row for each series and month: its distinct values, ascending, with the number of days of each.
+
+    Summaries of several months merge without loss, and a month has at most 31 values however many series there are.
+    """
+    values = daily.groupBy("panel", "series_id", F.trunc("date", "month").alias("month"), "value").agg(F.count("*").alias("days"))
+    held = F.when(F.col("value").isNotNull(), F.struct("value", "days"))  # months without values keep their row
+    return values.groupBy("panel", "series_id", "month").agg(F.array_sort(F.collect_list(held)).alias("held")).select(
+        "panel", "series_id", "month", F.col("held.value").alias("values"), F.col("held.days").alias("days"))
+
+
+ROLLING = ("panel string, series_id string, month date, window_months int, days long, min_value double, max_value double, "
+           "avg_value double, p10 double, median_value double, p90 double")
+
+
+def rolling_statistics(summaries: DataFrame, windows: tuple[int, ...] = (12, 60, 120)) -> DataFrame:
+    """Statistics of every series over windows of whole months, from ``monthly_counts`` alone.
+
+    A window needs its first month to be in the panel.  Quantiles are values of the window: the one at position q n of
+    its n days in ascending order, rounded up.  A window without values has 0 days and no statistics.
+    """
+    ship_package(summaries.sparkSession)
+    columns = [column.split()[0] for column in ROLLING.split(", ")]
+
+    def roll(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, rows = pdf.sort_values("month"), []
+        values, days = pdf["values"].tolist(), pdf["days"].tolist()
+        for months in windows:
+            for end in range(months, len(pdf) + 1):
+                value, count = (np.concatenate(part[end - months:end]) for part in (values, days))
+                order = np.argsort(value, kind="stable")
+                value, until = value[order].astype(float), np.cumsum(count[order])
+                month, n = pdf["month"].iloc[end - 1], int(until[-1]) if len(until) else 0
+                found = [None] * 6
+                if n:
+                    at = np.searchsorted(until, [math.ceil(n / 10), math.ceil(n / 2), math.ceil(n * 9 / 10)])
+                    found = [value[0], value[-1], float(value @ count[order]) / n, *value[at]]
+                rows.append((pdf["panel"].iloc[0], pdf["series_id"].iloc[0], month, months, n, *found))
+        return pd.DataFrame(rows, columns=columns).astype({c: float for c in columns[5:]})
+
+    return summaries.groupBy("panel", "series_id").applyInPandas(roll, ROLLING)

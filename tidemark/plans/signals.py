@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.cleaning import normalize_ticker
 from tidemark.operators import cycles as cy
 from tidemark.operators import signals
-from tidemark.plans.panels import aligned_panels, current_observations
+from tidemark.plans.panels import aligned_panels, current_observations, daily_panels
 from tidemark.schemas import CORE_PANELS, DEFAULT_AS_OF
+from tidemark.session import stage_table
 from tidemark.sources.tables import read_table
 
 
@@ -38,3 +39,8 @@ def yield_curve_factors(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
     number = F.regexp_extract("series_id", r"\d+", 0).cast("int")
     months = F.when(F.col("series_id").endswith("MO"), number).otherwise(12 * number)
     return signals.yield_curve_factors(yields.select("obs_date", months.alias("months"), "value"))
+
+
+def rolling_statistics(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One-, five- and ten-year statistics of every daily series up to each month, from stored monthly summaries."""
+    return signals.rolling_statistics(stage_table(signals.monthly_counts(daily_panels(spark, root, as_of)), "monthly-counts"))
