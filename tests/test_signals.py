@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from tidemark.operators.signals import (NOISE_RATIOS, best_turns, fill_from_past, fit_ratio, monthly_counts,
-                                        rolling_statistics, turning_points, yield_curve_factors)
+                                        rolling_statistics, seasonal_adjustment, split_season, turning_points,
+                                        yield_curve_factors)
 
 
 def plain_turns(values):
@@ -134,3 +135,35 @@ def test_rolling_statistics_match_daily_rows(spark):
             continue
         assert (g["min_value"], g["max_value"], g["avg_value"]) == (held[0], held[-1], pytest.approx(sum(held) / len(held)))
         assert [g["p10"], g["median_value"], g["p90"]] == [held[-(-len(held) * k // 10) - 1] for k in (1, 5, 9)]
+
+
+@pytest.mark.parametrize("p, weight", [(12, 129_600), (4, 1_600)])
+def test_seasons_match_stacked_least_squares(p, weight):
+    r = np.random.default_rng(p)
+    y = r.normal(size=5 * p + 3).cumsum() + np.resize(r.normal(size=p), 5 * p + 3)
+    y[[3, p + 5]] = np.nan
+    n, rows = len(y), []
+    row = lambda trend, season, right: rows.append((np.bincount(list(trend), list(trend.values()), n) if trend else np.zeros(n),
+                                                    np.bincount(list(season), list(season.values()), n) if season else np.zeros(n), right))
+    for t in range(n):
+        if not np.isnan(y[t]):
+            row({t: 1}, {t: 1}, y[t])
+        if t >= 2:
+            row({t: weight ** .5, t - 1: -2 * weight ** .5, t - 2: weight ** .5}, {}, 0)
+        if t >= p:
+            row({}, {t: 10, t - p: -10}, 0)
+        if t >= p - 1:
+            row({}, {k: 1 for k in range(t - p + 1, t + 1)}, 0)
+    want = np.linalg.lstsq(np.array([np.concatenate(x[:2]) for x in rows]), np.array([x[2] for x in rows]), rcond=None)[0]
+    assert np.concatenate(split_season(y, p)) == pytest.approx(want, abs=1e-6)
+
+
+def test_a_made_up_season_is_recovered(spark):
+    wave = [3, -1, -2, 0]
+    rows = [("Q", 4, dt.date(2010 + k // 4, 3 * (k % 4) + 2, 5), 0.5 * k + wave[k % 4]) for k in range(30) if k != 7]
+    rows += [("SHORT", 12, dt.date(2010, m, 1), 1.0) for m in range(1, 13)] + [("Q", 4, dt.date(2010, 2, 1), 99.0)]
+    got = seasonal_adjustment(spark.createDataFrame(rows, "series_id string, per_year int, obs_date date, value double")) \
+        .orderBy("period").collect()
+    assert len(got) == 30 and got[7]["value"] is None and got[7]["adjusted"] is None and got[0]["period"] == dt.date(2010, 1, 1)
+    assert [g["season"] for g in got] == pytest.approx([wave[k % 4] for k in range(30)], abs=1e-6)
+    assert [g["trend"] for g in got] == pytest.approx([0.5 * k for k in range(30)], abs=1e-6)

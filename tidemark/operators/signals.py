@@ -211,3 +211,53 @@ def rolling_statistics(summaries: DataFrame, windows: tuple[int, ...] = (12, 60,
         return pd.DataFrame(rows, columns=columns).astype({c: float for c in columns[5:]})
 
     return summaries.groupBy("panel", "series_id").applyInPandas(roll, ROLLING)
+
+
+# ---- seasonal adjustment --------------------------------------------------------------------
+
+SMOOTHNESS = {12: 129_600, 4: 1_600}  # weight of the trend's bends, by periods a year
+SEASON_STAYS = 100  # weight of the season's change from one year to the next
+
+
+def split_season(y: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
+    """Trend and season of a series with ``p`` periods a year, NaN where missing, by penalised least squares.
+
+    The trend bends little, the season changes little from year to year, and any year of it adds up to about nothing.
+    """
+    n, one = len(y), np.eye(len(y))
+    seen = ~np.isnan(y)
+    bends = np.diff(one, 2, axis=0)
+    changes = one[p:] - one[:-p]
+    years = np.lib.stride_tricks.sliding_window_view(one, p, axis=0).sum(axis=2)
+    data = np.diag(seen.astype(float))
+    system = np.block([[data + SMOOTHNESS[p] * bends.T @ bends, data],
+                       [data, data + SEASON_STAYS * changes.T @ changes + years.T @ years]])
+    solved = np.linalg.solve(system, np.tile(np.where(seen, y, 0.0), 2))
+    return solved[:n], solved[n:]
+
+
+def seasonal_adjustment(observed: DataFrame) -> DataFrame:
+    """Split every series into trend, season and rest; ``observed`` has (series_id, per_year, obs_date, value).
+
+    A period's value is its latest one.  Series that lack two values for some month or quarter of the year are left out.
+    A series has one row for each period, so it fits in one task.
+    """
+    ship_package(observed.sparkSession)
+    period = F.when(F.col("per_year") == 12, F.trunc("obs_date", "month")).otherwise(F.trunc("obs_date", "quarter"))
+    latest = observed.where("value IS NOT NULL").groupBy("series_id", "per_year", period.alias("period")).agg(
+        F.max_by("value", "obs_date").alias("value"))
+
+    def adjust(pdf: pd.DataFrame) -> pd.DataFrame:
+        p = int(pdf["per_year"].iloc[0])
+        y = pdf.set_index(pd.PeriodIndex(pdf["period"], freq="M" if p == 12 else "Q"))["value"].sort_index()
+        y = y.reindex(pd.period_range(y.index[0], y.index[-1], freq=y.index.freq))
+        part = y.index.month if p == 12 else y.index.quarter
+        if np.bincount(part[y.notna()], minlength=p + 1)[1:].min() < 2:
+            return pdf.iloc[:0][["series_id", "period", "value"]].assign(trend=0.0, season=0.0, adjusted=0.0)
+        value = y.to_numpy(dtype=float)
+        trend, season = split_season(value, p)
+        return pd.DataFrame({"series_id": pdf["series_id"].iloc[0], "period": y.index.start_time, "value": value,
+                             "trend": trend, "season": season, "adjusted": value - season})
+
+    return latest.groupBy("series_id").applyInPandas(
+        adjust, "series_id string, period date, value double, trend double, season double, adjusted double")

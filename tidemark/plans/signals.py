@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.cleaning import normalize_ticker
+from tidemark.functions.cleaning import normalize_ticker, trim_space
 from tidemark.operators import cycles as cy
 from tidemark.operators import signals
 from tidemark.plans.panels import aligned_panels, current_observations, daily_panels
@@ -20,8 +20,7 @@ def known_at(spark: SparkSession, root: str, as_of: str) -> DataFrame:
 
 def date_turning_points(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Peaks and troughs of every monthly or more frequent series, beside the business cycles."""
-    frequency = F.lower(F.regexp_replace("frequency", r"(?U)^\s+|\s+$", ""))
-    members = read_table(spark, root, "series_catalog").where(~frequency.isin("quarterly", "annual")).select(
+    members = read_table(spark, root, "series_catalog").where(~F.lower(trim_space("frequency")).isin("quarterly", "annual")).select(
         normalize_ticker("series_id").alias("series_id"))
     current = known_at(spark, root, as_of).join(members, "series_id", "left_semi")
     return signals.turning_points(current, cy.load_cycles(read_table(spark, root, "business_cycles")))
@@ -44,3 +43,11 @@ def yield_curve_factors(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
 def rolling_statistics(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One-, five- and ten-year statistics of every daily series up to each month, from stored monthly summaries."""
     return signals.rolling_statistics(stage_table(signals.monthly_counts(daily_panels(spark, root, as_of)), "monthly-counts"))
+
+
+def seasonal_adjustment(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Trend, season and adjusted values of every monthly or quarterly series that is not seasonally adjusted yet."""
+    per_year = F.when(F.lower(trim_space("frequency")) == "monthly", 12).when(F.lower(trim_space("frequency")) == "quarterly", 4)
+    members = read_table(spark, root, "series_catalog").where(F.upper(trim_space("seasonal_adjustment")) == "NSA").select(
+        normalize_ticker("series_id").alias("series_id"), per_year.alias("per_year")).where("per_year IS NOT NULL")
+    return signals.seasonal_adjustment(known_at(spark, root, as_of).join(members, "series_id"))
