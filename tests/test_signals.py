@@ -8,8 +8,8 @@ import random
 import numpy as np
 import pytest
 
-from tidemark.operators.signals import (NOISE_RATIOS, best_turns, fill_from_past, fit_ratio, monthly_counts,
-                                        rolling_statistics, seasonal_adjustment, split_season, turning_points,
+from tidemark.operators.signals import (NOISE_RATIOS, best_turns, fill_from_past, find_breaks, fit_ratio, monthly_counts,
+                                        rolling_statistics, series_breaks, seasonal_adjustment, split_season, turning_points,
                                         yield_curve_factors)
 
 
@@ -167,3 +167,24 @@ def test_a_made_up_season_is_recovered(spark):
     assert len(got) == 30 and got[7]["value"] is None and got[7]["adjusted"] is None and got[0]["period"] == dt.date(2010, 1, 1)
     assert [g["season"] for g in got] == pytest.approx([wave[k % 4] for k in range(30)], abs=1e-6)
     assert [g["trend"] for g in got] == pytest.approx([0.5 * k for k in range(30)], abs=1e-6)
+
+
+def test_breaks_match_an_unpruned_search(spark):
+    r, several = np.random.default_rng(8), 0
+    for _ in range(25):
+        y = np.concatenate([r.normal(0, 5) + r.normal(0, .3) * np.arange(k) for k in r.integers(3, 45, 4)])
+        y += r.normal(0, .3, len(y))
+        n, noise = len(y), np.mean(np.diff(y, 2) ** 2) / 6
+        miss = lambda i, j: np.sum((np.polyval(np.polyfit(np.arange(i, j), y[i:j], 1), np.arange(i, j)) - y[i:j]) ** 2)
+        best = {0: (0.0, [0])}
+        for end in range(12, n + 1):
+            best[end] = min((best[i][0] + miss(i, end) + 50 * math.log(n) * noise, best[i][1] + [end])
+                            for i in best if i <= end - 12)
+        want = best[n][1] if n >= 24 else [0, n]
+        assert find_breaks(y) == want == find_breaks(1000 - 7 * y)
+        several += len(want) > 2
+    assert several > 5
+    rows = [("S", dt.date(2020, 1, 1) + dt.timedelta(k), float(k + 50 * (k >= 30) + k % 2)) for k in range(60)] + [("ONE", dt.date(2020, 1, 1), 4.0)]
+    got = series_breaks(spark.createDataFrame(rows, "series_id string, obs_date date, value double")).orderBy("series_id", "segment").collect()
+    assert [(g["series_id"], g["segment"], g["observations"]) for g in got] == [("ONE", 1, 1), ("S", 1, 30), ("S", 2, 30)]
+    assert got[0]["start_level"] == got[0]["end_level"] == 4.0 and got[2]["start_level"] == pytest.approx(80.5, abs=.5)

@@ -261,3 +261,60 @@ def seasonal_adjustment(observed: DataFrame) -> DataFrame:
 
     return latest.groupBy("series_id").applyInPandas(
         adjust, "series_id string, period date, value double, trend double, season double, adjusted double")
+
+
+# ---- breaks ---------------------------------------------------------------------------------
+
+SEGMENT_LEAST = 12
+BREAK_COST = 50  # of each segment, times the logarithm of the length and the noise of a single value
+
+
+def find_breaks(y: np.ndarray) -> list[int]:
+    """Where the segments of the best cut into straight lines begin, and the end of the last.
+
+    The best cut of every beginning is built from those of shorter ones.  A start that is already worse than a break
+    here stays worse, and is dropped as soon as a segment from here on can be long enough.
+    """
+    n = len(y)
+    noise = float(np.mean(np.diff(y, 2) ** 2)) / 6 if n > 2 else 0.0
+    if n < 2 * SEGMENT_LEAST or noise == 0:
+        return [0, n]
+    x, y, cost = np.arange(n) - n / 2, y - y.mean(), BREAK_COST * math.log(n) * noise
+    sums = np.array([np.concatenate(([0.0], np.cumsum(part))) for part in (x, y, x * x, x * y, y * y)])
+    best, back = np.full(n + 1, np.inf), np.zeros(n + 1, int)
+    best[0], starts, until = 0.0, np.array([0]), np.full(n + 1, n + 1)
+    for end in range(SEGMENT_LEAST, n + 1):
+        if end - SEGMENT_LEAST >= SEGMENT_LEAST:
+            starts = np.append(starts, end - SEGMENT_LEAST)
+        starts = starts[until[starts] > end]
+        length = end - starts
+        sx, sy, sxx, sxy, syy = sums[:, end, None] - sums[:, starts]
+        across, up = sxx - sx * sx / length, sxy - sx * sy / length
+        total = best[starts] + np.maximum(syy - sy * sy / length - up * up / across, 0.0)
+        first = int(total.argmin())
+        best[end], back[end] = total[first] + cost, starts[first]
+        worse = starts[total > best[end]]
+        until[worse] = np.minimum(until[worse], end + SEGMENT_LEAST)
+    cuts = [n]
+    while cuts[-1]:
+        cuts.append(int(back[cuts[-1]]))
+    return cuts[::-1]
+
+
+def series_breaks(current: DataFrame) -> DataFrame:
+    """The segments between the breaks of every series' level or trend, each with its line's first and last value."""
+    ship_package(current.sparkSession)
+
+    def cut(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("obs_date")
+        y, dates, rows = pdf["value"].to_numpy(dtype=float), pdf["obs_date"].tolist(), []
+        cuts = find_breaks(y)
+        for number, (start, end) in enumerate(zip(cuts, cuts[1:]), 1):
+            x, part = np.arange(end - start) - (end - start - 1) / 2, y[start:end]
+            slope = x @ part / (x @ x) if end - start > 1 else 0.0
+            rows.append((pdf["series_id"].iloc[0], number, dates[start], dates[end - 1], end - start,
+                         part.mean() + slope * x[0], part.mean() + slope * x[-1]))
+        return pd.DataFrame(rows, columns=["series_id", "segment", "start_date", "end_date", "observations", "start_level", "end_level"])
+
+    return current.where("value IS NOT NULL").select("series_id", "obs_date", "value").groupBy("series_id").applyInPandas(
+        cut, "series_id string, segment int, start_date date, end_date date, observations long, start_level double, end_level double")

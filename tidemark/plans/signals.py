@@ -51,3 +51,8 @@ def seasonal_adjustment(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
     members = read_table(spark, root, "series_catalog").where(F.upper(trim_space("seasonal_adjustment")) == "NSA").select(
         normalize_ticker("series_id").alias("series_id"), per_year.alias("per_year")).where("per_year IS NOT NULL")
     return signals.seasonal_adjustment(known_at(spark, root, as_of).join(members, "series_id"))
+
+
+def series_breaks(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The dates at which the level or trend of each series breaks, over its whole history."""
+    return signals.series_breaks(known_at(spark, root, as_of))
