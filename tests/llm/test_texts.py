@@ -5,12 +5,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm.contamination import find_contamination
 from tidemark.llm.lines import drop_common_lines
-from tidemark.llm.neardup import near_duplicates
+from tidemark.llm.neardup import PrefixIndex, near_duplicates
 from tidemark.llm.sharding import assign_shards, write_shards
 from tidemark.llm.substrings import SuffixAutomaton, drop_repeated_spans
 
@@ -36,21 +37,42 @@ def corpus(seed: int = 1) -> list[str | None]:
     return ODD + texts + texts[:3] + [" ".join(some(4000))]
 
 
-def test_near_duplicates_are_the_components_of_all_links(make_docs):
+@pytest.mark.parametrize(("size", "percent", "joined"), [(5, 80, 10), (4, 85, 9)])
+def test_near_duplicates_are_the_components_of_all_links(make_docs, size, percent, joined):
     texts = corpus()
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(make_docs(texts)).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"])
+           for r in near_duplicates(make_docs(texts), size, percent).collect()}
     sets = []
     for text in texts:
         w = (text or "").translate(LOWER).encode().split()
-        sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+        sets.append({tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set())
     root = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 80 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 old, new = max(root[i], root[j]), min(root[i], root[j])
                 root = [new if x == old else x for x in root]
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
-    assert len(set(root)) < len(root) - 10
+    assert len(set(root)) < len(root) - joined
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_prefixes_of_any_length_lose_no_partner(percent):
+    r = np.random.default_rng(percent)
+    bases = [r.choice(3000, n, replace=False) for n in (1, 7, 40, 300)]
+    common = np.arange(5000, 5060)  # in every third set, so that short prefixes find many candidates
+    sets = []
+    for i in range(200):
+        base = bases[i % 4]
+        changed = np.where(r.random(len(base)) < r.choice([0, 0.02, 0.1, 0.3]), r.integers(0, 3000, len(base)), base)
+        sets.append(np.unique(np.concatenate([changed, common]) if i % 3 == 0 else changed).astype(np.int64))
+    index = PrefixIndex(np.concatenate(sets), np.array([len(s) for s in sets]), percent)
+    for i, a in enumerate(sets):
+        links = [j for j, b in enumerate(sets)
+                 if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))]
+        assert index.partners(i).tolist() == links
+    assert index.matches.min() == 1
+    assert percent == 100 or index.matches.max() > 1
 
 
 def test_repeated_spans_go_from_later_documents(make_docs):
