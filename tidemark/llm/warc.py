@@ -111,8 +111,9 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, id
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"),
                         F.coalesce(F.encode(F.col(payload_col), "UTF-8"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload")).withColumn("size", F.length("payload"))
-    repeated = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(
-        F.count("*").alias("n"), F.max("id").alias("kept")).where("n > 1").select("digest", "kept")
+    # Stored first, so that Spark can split the join at a payload that very many rows have.
+    repeated = stage_table(rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(
+        F.count("*").alias("n"), F.max("id").alias("kept")).where("n > 1").select("digest", "kept"), "repeated-payloads")
     refers_to = F.when(~F.col("kept").eqNullSafe(F.col("id")), F.col("kept"))
     records = rows.join(repeated, "digest", "left").select(
         "id", "url", F.when(refers_to.isNull(), F.col("payload")).alias("payload"), "size", "digest",
