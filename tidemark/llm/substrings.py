@@ -148,7 +148,9 @@ def drop_repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id
                          .where("n > 1").select("key", "first_id"), "span-copies")
     firsts = read.join(broadcast_if_small(copies), "key", "left").where("first_id is null or first_id = id")
     anchors = firsts.select("id", "key", F.explode("anchors").alias("anchor"))
-    repeated = anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
+    # Stored before the join, as the first documents are below, so that Spark can split it at very common passages.
+    repeated = stage_table(anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+                           .where("a < b").select("anchor"), "span-repeated")
     near = stage_table(anchors.join(repeated, "anchor").groupBy("id", "key").agg(F.collect_set("anchor").alias("anchors")),
                        "span-candidates")
 
@@ -168,8 +170,8 @@ def drop_repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id
         read_windows, f"id {kind}, key long, hashes array<long>, starts array<int>"), "span-windows")
     windows = windows.select("id", "key", F.explode(F.arrays_zip("hashes", "starts")).alias("w")).select(
         "id", "key", F.col("w.hashes").alias("hash"), F.col("w.starts").alias("start"))
-    first = windows.groupBy("hash").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")) \
-        .where("first_id < last_id").select("hash", "first_id")
+    first = stage_table(windows.groupBy("hash").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+                        .where("first_id < last_id").select("hash", "first_id"), "span-first")
     found = stage_table(windows.join(first, "hash").groupBy("id", "key").agg(
         F.collect_list("first_id").alias("shards"), F.collect_list("start").alias("starts")), "span-shards")
 
