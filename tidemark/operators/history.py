@@ -92,14 +92,14 @@ def live_history(messages: DataFrame, questions: DataFrame, ttl: int = DEFAULT_T
     return held.where(F.col("ts") <= F.col("asked_at")).select("query_id", "session_id", "seq", "ts", "role", "text")
 
 
-def _line() -> F.Column:
+def message_line() -> F.Column:
     prefix = F.create_map(*[x for k, v in ROLE_PREFIX.items() for x in (F.lit(k), F.lit(v))])[F.col("role")]
     return F.concat(prefix, F.coalesce(F.col("text"), F.lit("")))
 
 
 def render(rows: DataFrame, group: list[str], out: str = "chat_history") -> DataFrame:
     """Join each group's messages as role-prefixed lines in (ts, seq) order."""
-    lines = rows.select(*group, F.struct("ts", "seq", _line().alias("line")).alias("_l"))
+    lines = rows.select(*group, F.struct("ts", "seq", message_line().alias("line")).alias("_l"))
     return (lines.groupBy(*group)
             .agg(F.array_sort(F.collect_list("_l")).alias("_ls"))
             .select(*group, F.array_join(F.transform("_ls", lambda x: x["line"]), "\n").alias(out),

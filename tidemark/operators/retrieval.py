@@ -264,10 +264,15 @@ def nearest_examples_approx(questions: DataFrame, corpus: DataFrame, k: int = DE
     return _rank_hits(pairs, k)
 
 
+def example_block() -> Column:
+    """An example as it stands in a prompt: the question, and its SQL on the next lines."""
+    return F.when(F.col("sql_query").isNull(), F.col("question")).otherwise(
+        F.concat(F.col("question"), F.lit("\n"), F.col("sql_query")))
+
+
 def render_examples(hits: DataFrame, corpus: DataFrame) -> DataFrame:
     """Each question's hits as one text in rank order: question, newline, SQL; blocks joined by a blank line."""
-    docs = corpus.select("example_id", F.when(F.col("sql_query").isNull(), F.col("question"))
-                         .otherwise(F.concat(F.col("question"), F.lit("\n"), F.col("sql_query"))).alias("block"))
+    docs = corpus.select("example_id", example_block().alias("block"))
     joined = hits.join(docs, "example_id")
     return (joined.groupBy("query_id")
             .agg(F.array_sort(F.collect_list(F.struct("rank", "block"))).alias("_b"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import prompts as fitting
 from tidemark.operators import retrieval as rt
-from tidemark.plans.history import render_history
+from tidemark.plans.history import live_history, render_history
 from tidemark.plans.panels import core_wide
 from tidemark.plans.questions import cycles
 from tidemark.schemas import CORE_PANELS, DEFAULT_AS_OF
@@ -57,6 +58,14 @@ def build_prompts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def fit_prompts(spark: SparkSession, root: str, limit: int = fitting.DEFAULT_LIMIT, k: int = rt.DEFAULT_K) -> DataFrame:
+    """Entry job: write and return prompts of at most ``limit`` tokens, with varied examples and the newest history."""
+    out = work_path(spark, "fitted-prompts")
+    write_table(fitting.fit_prompts(read_table(spark, root, "questions"), build_examples(spark, root),
+                                    live_history(spark, root), limit, k), out)
+    return spark.read.parquet(out)
+
+
 def context_tables(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> dict:
     tables = {name: (core_wide(spark, root, name, as_of), "date") for name in CORE_PANELS}
     tables["business_cycles"] = (cycles(spark, root), "id")
