@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.history import DEFAULT_TTL, ROLES, _line
+from tidemark.operators.history import DEFAULT_TTL, ROLES, message_line
 from tidemark.schemas import MESSAGES
 
 DEFAULT_LATENESS_SECONDS = 6 * 3600
@@ -44,7 +44,7 @@ def session_runs(stream: DataFrame, ttl: int = DEFAULT_TTL,
     runs = (kept.groupBy("session_id", F.session_window("ts", f"{ttl} seconds"))
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
                  F.count(F.lit(1)).alias("messages"),
-                 F.collect_list(F.struct("ts", "seq", _line().alias("line"))).alias("_lines")))
+                 F.collect_list(F.struct("ts", "seq", message_line().alias("line"))).alias("_lines")))
     return runs.select("session_id", "start_ts", "end_ts", "messages",
                        F.array_join(F.transform(F.array_sort("_lines"), lambda x: x["line"]), "\n")
                        .alias("transcript"))
