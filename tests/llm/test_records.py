@@ -1,8 +1,10 @@
 """Tokens, packing, vectors, archives and toxicity; all texts and labels are made up here."""
 
+import math
 import random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from tidemark.llm.packing import pack_documents
@@ -136,3 +138,14 @@ def test_look_alikes_at_the_edges_may_be_letters():
         assert spelt in readings(word, model)
     for word in ("idiot!!!", "(idiot)", "|idiot|", "idiot+", "$idiot!"):
         assert "idiot" in readings(word, model)
+
+
+def test_every_label_is_learned_from(spark):
+    rows = spark.range(45_000).selectExpr("id AS doc_id", "CASE WHEN id % 5000 = 7 THEN 'plain scoundrel' "
+                                          "WHEN id % 9 = 0 THEN 'plain villain' ELSE 'plain text' END AS text",
+                                          "CAST(id % 5000 = 7 OR id % 9 = 0 AS int) AS toxic")
+    toxic = rows.where("toxic = 1").count()
+    found = train_toxicity(rows.drop("toxic"), rows.drop("text")).lexicon
+    said = rows.where("text LIKE '%scoundrel'").count()
+    odds = math.log((said + .5) / (toxic + 1)) - math.log(.5 / (45_000 - toxic + 1))
+    assert found["scoundrel"] == pytest.approx(odds - 1.64 * math.sqrt(1 / (said + .5) + 2))

@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.llm.joins import broadcast_if_small
 from tidemark.llm.wordhash import blocks
 from tidemark.session import ship_package, stage_table
 
@@ -215,45 +216,56 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def _fit(inputs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, with a weak pull towards zero."""
-    weights = np.zeros(inputs.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (p - toxic) + 0.01 * weights
-        curve = (inputs * (p * (1 - p))[:, None]).T @ inputs + 0.01 * np.eye(len(weights))
-        weights = weights - np.linalg.solve(curve, slope)
+def _fit(described: DataFrame, steps: int = 50) -> np.ndarray:
+    """Logistic regression by Newton's method, with a weak pull towards zero, on rows of (toxic, inputs).
+
+    Each step adds up the slope and the curvature over all rows; only these sums reach the Spark driver.
+    """
+    size = 5
+    weights = np.zeros(size)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope, curve = np.zeros(size), np.zeros((size, size))
+        for batch in batches:
+            inputs = batch.column(1).flatten().to_numpy().reshape(-1, size)
+            p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
+            slope += inputs.T @ (p - batch.column(0).to_numpy())
+            curve += (inputs * (p * (1 - p))[:, None]).T @ inputs
+        yield pa.RecordBatch.from_arrays([pa.array(range(size + size * size)), pa.array([*slope, *curve.flat])], ["place", "part"])
+
+    for _ in range(steps):
+        sums = np.zeros(size + size * size)
+        for place, total in described.select("toxic", "inputs").mapInArrow(add, "place long, part double").groupBy("place").agg(
+                F.sum("part")).collect():
+            sums[place] = total
+        step = np.linalg.solve(sums[size:].reshape(size, size) + 0.01 * np.eye(size), sums[:size] + 0.01 * weights)
+        weights = weights - step
+        if np.abs(step).max() < 1e-9:
+            break
     return weights
 
 
-def _lexicon(counts: list[tuple], totals: dict[bool, int], least: float = 2.0, least_docs: int = 3) -> dict[str, float]:
-    """Features whose log-odds of standing in a toxic document are high with 95 % confidence; that bound is the weight."""
-    found = {}
-    for feature, toxic, clean in counts:
-        if toxic >= least_docs:
-            odds = math.log((toxic + .5) / (totals[True] + 1)) - math.log((clean + .5) / (totals[False] + 1))
-            bound = odds - 1.64 * math.sqrt(1 / (toxic + .5) + 1 / (clean + .5))
-            if bound > least:
-                found[feature] = bound
-    return found
+def _weight(toxic: Column, clean: Column, totals: dict[bool, int], least: float = 2.0, least_docs: int = 3) -> Column:
+    """The log-odds of a feature to stand in a toxic document that it has at least with 95 % confidence, if high."""
+    odds = F.log((toxic + .5) / (totals[True] + 1)) - F.log((clean + .5) / (totals[False] + 1))
+    bound = odds - 1.64 * F.sqrt(1 / (toxic + .5) + 1 / (clean + .5))
+    return F.when((toxic >= least_docs) & (bound > least), bound)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000, id_col: str = "doc_id",
-                   text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Learn from all texts how letters follow each other, and from labelled documents which words are toxic.
+def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   label_col: str = "toxic") -> ToxicityModel:
+    """Learn from all texts how letters follow each other, and from all labelled documents which words are toxic.
 
-    About ``most_labels`` labelled documents are used, chosen by the hash of their id; the bound keeps the lexicon and
-    the fit small enough for the Spark driver.  The logistic model is fitted on documents that its lexicon has not seen:
-    each half of them is described by the lexicon of the other.  Null labels and ids take no part.  Without a toxic and
-    a clean document the model scores every text 0.5 at most.
+    The Spark driver gets the most frequent words, the features that are toxic with confidence, and sums.  The logistic
+    model is fitted on documents that its lexicon has not seen: each half of them is described by the lexicon of the
+    other.  Null labels and ids take no part.  Without a toxic and a clean document the model scores every text 0.5 at
+    most.
     """
     language = language_model(count_letters(docs, text_col))
-    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).dropna()
-    share = min(1.0, most_labels / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["id"])
-    chosen = chosen.withColumn("half", F.pmod(F.xxhash64("id", F.lit(2)), F.lit(2)).cast("int"))
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).dropna().dropDuplicates(["id"])
+    labels = stage_table(labels.withColumn("half", F.pmod(F.xxhash64("id", F.lit(2)), F.lit(2)).cast("int")), "labels")
     texts = stage_table(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-                        .join(F.broadcast(chosen), "id"), "labelled-texts")  # most_labels short rows
+                        .join(broadcast_if_small(labels), "id"), "labelled-texts")
     known = word_model([tuple(row) for row in texts.select(F.explode(F.array_distinct(F.split(
         F.lower("text"), r"[^\p{L}]+"))).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
         .groupBy("word").count().orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect()])
@@ -261,6 +273,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple[int, int], Counter] = {}
         spelling: dict[str, list[str]] = {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for (toxic, half), counts in seen.items():
+                if counts:
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(list(counts), pa.string()), pa.array([toxic] * len(counts), pa.int32()),
+                        pa.array([half] * len(counts), pa.int32()), pa.array(list(counts.values()), pa.int64())],
+                        ["feature", "toxic", "half", "n"])
+            seen.clear()
+
         for batch in batches:
             for text, toxic, half in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 found = set()
@@ -269,41 +291,38 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000
                         spelling[word] = [f for spelt in readings(word, language) for f in features_of(spelt)]
                     found.update(spelling[word])
                 seen.setdefault((toxic, half), Counter()).update(found)
-        for (toxic, half), counts in seen.items():
-            if counts:
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(list(counts), pa.string()), pa.array([toxic] * len(counts), pa.int32()),
-                    pa.array([half] * len(counts), pa.int32()), pa.array(list(counts.values()), pa.int64())],
-                    ["feature", "toxic", "half", "n"])
+                if len(spelling) > MOST_WORDS:
+                    spelling.clear()
+                if sum(map(len, seen.values())) > 4 * MOST_WORDS:
+                    yield from counted()
+        yield from counted()
 
     n = lambda toxic, half: F.sum(F.when((F.col("toxic") == toxic) & (F.col("half") == half), F.col("n")).otherwise(0))
-    counts = texts.select("text", "toxic", "half").mapInArrow(count, "feature string, toxic int, half int, n long") \
-        .groupBy("feature").agg(n(1, 0).alias("t0"), n(0, 0).alias("c0"), n(1, 1).alias("t1"), n(0, 1).alias("c1")) \
-        .where("t0 + t1 >= 3 and t0 + t1 > 2 * (c0 + c1) * "
-               f"{texts.where('toxic = 1').count() / max(1, texts.where('toxic = 0').count())}").collect()
     sizes = {(bool(r["toxic"]), r["half"]): r["count"] for r in texts.groupBy("toxic", "half").count().collect()}
     totals = lambda *halves: {t: sum(sizes.get((t, h), 0) for h in halves) for t in (True, False)}
-    halves = [_lexicon([(r[0], r[1 + 2 * h], r[2 + 2 * h]) for r in counts], totals(h)) for h in (0, 1)]
-    lexicon = _lexicon([(r[0], r[1] + r[3], r[2] + r[4]) for r in counts], totals(0, 1))
+    t0, c0, t1, c1 = map(F.col, ("t0", "c0", "t1", "c1"))
+    weights = texts.select("text", "toxic", "half").mapInArrow(count, "feature string, toxic int, half int, n long") \
+        .groupBy("feature").agg(n(1, 0).alias("t0"), n(0, 0).alias("c0"), n(1, 1).alias("t1"), n(0, 1).alias("c1")) \
+        .select("feature", _weight(t0, c0, totals(0)).alias("first"), _weight(t1, c1, totals(1)).alias("second"),
+                _weight(t0 + t1, c0 + c1, totals(0, 1)).alias("all")).where("coalesce(first, second, all) IS NOT NULL").collect()
+    first, second, lexicon = ({r["feature"]: r[part] for r in weights if r[part] is not None} for part in ("first", "second", "all"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        others = [_Weights(halves[1], language, known), _Weights(halves[0], language, known)]
+        others = [_Weights(second, language, known), _Weights(first, language, known)]
         for batch in batches:
             rows = [others[half].describe(text) for text, half in
                     zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(rows, pa.list_(pa.float64()))], ["toxic", "inputs"])
 
-    fitted = texts.select("text", "toxic", "half").mapInArrow(describe, "toxic int, inputs array<double>").collect()
-    weights = _fit(np.array([r["inputs"] for r in fitted]), np.array([r["toxic"] for r in fitted], float)) \
-        if fitted else np.zeros(5)
-    return ToxicityModel(language, known, lexicon, weights)
+    described = texts.select("text", "toxic", "half").mapInArrow(describe, "toxic int, inputs array<double>")
+    return ToxicityModel(language, known, lexicon, _fit(stage_table(described, "described-texts")))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return id and score (0 to 1, higher for likelier toxic) for every row; null and empty texts have no words."""
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)  # a fixed table and a lexicon bounded by the training sample
+    shared = spark.sparkContext.broadcast(model)  # a fixed table, the most frequent words and the lexicon
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = _Weights(shared.value.lexicon, shared.value.language, shared.value.known)
