@@ -149,3 +149,9 @@ def test_every_label_is_learned_from(spark):
     said = rows.where("text LIKE '%scoundrel'").count()
     odds = math.log((said + .5) / (toxic + 1)) - math.log(.5 / (45_000 - toxic + 1))
     assert found["scoundrel"] == pytest.approx(odds - 1.64 * math.sqrt(1 / (said + .5) + 2))
+
+
+def test_plain_words_are_read_as_they_are():
+    model = letters_of("the river is wide " * 20)
+    for word in ("river", "river,", "“river”"):
+        assert readings(word, model) == {"river"}

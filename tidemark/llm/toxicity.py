@@ -113,6 +113,8 @@ def _parts_of_word(marks: str) -> set[str]:
 def readings(word: str, model: np.ndarray) -> set[str]:
     """Spellings of a word, with the look-alikes at its edges taken for punctuation and for letters."""
     word = word.strip(OUTER_MARKS)
+    if word.isalpha():  # most words
+        return {restore(word, model)}
     if not word.strip(MARKS):
         return {word}
     first, last = len(word) - len(word.lstrip(MARKS)), len(word.rstrip(MARKS))
@@ -194,8 +196,11 @@ class _Weights(dict):
     def __missing__(self, word: str) -> float:
         if len(self) >= MOST_WORDS:
             self.clear()
-        weight = max((self.lexicon.get(f, 0.0) for spelt in readings(word, self.model) if spelt[:3] in self.starts
-                      for f in features_of(spelt)), default=0.0)
+        weight = 0.0
+        for spelt in readings(word, self.model):
+            if spelt[:3] in self.starts:
+                for feature in features_of(spelt):
+                    weight = max(weight, self.lexicon.get(feature, 0.0))
         if len(word) <= LONGEST_WORD:
             self[word] = weight
         return weight
