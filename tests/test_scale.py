@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 
+from tidemark.operators import timeseries
 from tidemark.operators.observations import leading_indicators
 
 
@@ -18,3 +19,11 @@ def test_pairs_of_series_are_summed_where_they_meet(spark, capsys):
     found = leading_indicators(spark.createDataFrame(rows, "series_id string, obs_date date, value double"), ["A"], "2010-01-01")
     assert not [keys for keys in shuffled_by(found, capsys) if "lag_months" in keys or keys.startswith("month")]
     assert {(r["target"], r["series_id"]) for r in found.collect()} == {("A", "B"), ("A", "C")}
+
+
+def test_frames_are_spread_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(timeseries, "ROWS_PER_TASK", 50)
+    rows = [("p", f"S{s}", dt.date(2020, 1, 1) + dt.timedelta(days=s * 7 + d), float(d)) for s in range(20) for d in range(7)]
+    aligned = timeseries.align_series(spark.createDataFrame(rows, "panel string, series_id string, obs_date date, value double"))
+    assert aligned.count() == 20 * 140 and aligned.where("value IS NOT NULL").count() == len(rows)
+    assert aligned.rdd.getNumPartitions() > 40
