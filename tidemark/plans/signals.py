@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tidemark.functions.cleaning import normalize_ticker, trim_space
 from tidemark.operators import cycles as cy
 from tidemark.operators import signals
-from tidemark.plans.panels import aligned_panels, current_observations, daily_panels
+from tidemark.plans.panels import aligned_panels, current_values, daily_panels
 from tidemark.schemas import CORE_PANELS, DEFAULT_AS_OF
 from tidemark.session import stage_table
 from tidemark.sources.tables import read_table
 
 
 def known_at(spark: SparkSession, root: str, as_of: str) -> DataFrame:
-    return current_observations(spark, root).where(F.col("obs_date") <= F.lit(as_of).cast("date"))
+    return current_values(spark, root).where(F.col("obs_date") <= F.lit(as_of).cast("date"))
 
 
 def date_turning_points(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
