@@ -5,6 +5,7 @@ import re
 
 from tidemark.operators import timeseries
 from tidemark.operators.observations import leading_indicators
+from tidemark.sources.stores import CurrentStore
 
 
 def shuffled_by(df, capsys) -> list[str]:
@@ -27,3 +28,19 @@ def test_frames_are_spread_by_their_rows(spark, monkeypatch):
     aligned = timeseries.align_series(spark.createDataFrame(rows, "panel string, series_id string, obs_date date, value double"))
     assert aligned.count() == 20 * 140 and aligned.where("value IS NOT NULL").count() == len(rows)
     assert aligned.rdd.getNumPartitions() > 40
+
+
+def test_first_rows_of_a_store_are_dealt_once(spark, scratch, capsys, monkeypatch):
+    append, shuffles = CurrentStore._append, {}
+
+    def watched(self, rows, table):
+        shuffles[table] = shuffled_by(rows, capsys)
+        append(self, rows, table)
+
+    monkeypatch.setattr(CurrentStore, "_append", watched)
+    rows = [(b, s, dt.date(2020 + b, 1, 1), float(b), dt.datetime(2024, 1, 1), dt.datetime(2024, 1, b)) for b in (1, 2) for s in "AB"]
+    store = CurrentStore(spark, f"{scratch}/store")
+    store.upsert(spark.createDataFrame(rows, "batch_id long, series_id string, obs_date date, value double, loaded_at timestamp, "
+                                             "requested_at timestamp"))
+    assert shuffles == {"vintages": [], "current": []}
+    assert sorted((r["series_id"], r["value"]) for r in store.current().collect()) == [("A", 1.0), ("A", 2.0), ("B", 1.0), ("B", 2.0)]
