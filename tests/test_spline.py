@@ -1,10 +1,12 @@
 """The quadratic spline: golden values, exactness on parabolas, smoothness, and no extrapolation."""
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidemark.operators.spline import fill_interior, spline_coefficients, spline_eval
+from tidemark.operators.spline import fill_edges, fill_interior, spline_coefficients, spline_eval
+from tidemark.operators.timeseries import _prepare_group
 
 
 def test_golden_values():
@@ -73,3 +75,17 @@ def test_observed_values_kept_and_edges_untouched(values):
     if seen.any():
         first, last = np.flatnonzero(seen)[[0, -1]]
         assert np.isnan(out[:first]).all() and np.isnan(out[last + 1:]).all()
+
+
+def test_edges_take_the_next_or_else_the_last_value():
+    n = np.nan
+    assert fill_edges(np.array([n, n, 1, n, 2, n])).tolist() == [1, 1, 1, 2, 2, 2]
+    assert np.isnan(fill_edges(np.array([n, n]))).all() and not len(fill_edges(np.zeros(0)))
+
+
+def test_a_prepared_series_keeps_its_arrow_types():
+    dates = pa.array([3, 0, 1], pa.int32()).cast(pa.date32())
+    rows = pa.table({"panel": ["p"] * 3, "series_id": ["s"] * 3, "date": dates, "value": pa.array([None, None, 5.0])})
+    found = _prepare_group(rows)
+    assert found["value"].to_pylist() == [5.0] * 3 and found["next_date"].cast(pa.int32()).to_pylist() == [1, 3, None]
+    assert found.schema.field("date").type == found.schema.field("next_date").type == pa.date32()
