@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tidemark.llm.lines import drop_common_lines
 from tidemark.llm.neardup import PrefixIndex, near_duplicates
 from tidemark.llm.sharding import assign_shards, write_shards
 from tidemark.llm.substrings import SuffixAutomaton, drop_repeated_spans
+from tidemark.llm.wordhash import blocks, parts
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 ODD = [None, "", " ", "\n\n", "one", "a b", "É é x", "same text twice here", "same text twice here"]
@@ -179,3 +181,13 @@ def test_empty_tables_and_rows_without_id(spark, make_docs, operator):
 def test_digest_of_kept_text_is_stable(make_docs):
     text = drop_common_lines(make_docs(["é\nx"])).select(F.sha2("text", 256)).first()[0]
     assert text == hashlib.sha256("é\nx".encode()).hexdigest()
+
+
+def test_batches_are_read_in_small_parts_without_copies():
+    texts = pa.array([None if i % 7 == 0 else f"text {i}" for i in range(1001)])
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    found = list(parts([batch, batch.slice(0, 0)], 300))
+    assert [p.num_rows for p in found] == [300, 300, 300, 101]
+    assert {p.column(0).buffers()[2].address for p in found} == {texts.buffers()[2].address}
+    read = [bytes(data[a:b]).decode() for p in found for _, _, data, ends in blocks(p.column(0)) for a, b in zip(ends, ends[1:])]
+    assert read == [text or "" for text in texts.to_pylist()]

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.joins import broadcast_if_small
-from tidemark.llm.wordhash import blocks, gram_hashes, mix, span_hashes, word_hashes
+from tidemark.llm.wordhash import blocks, gram_hashes, mix, parts, span_hashes, word_hashes
 from tidemark.session import ship_package, stage_table
 
 MATCHED_SHARE = 0.1  # of a document's size, required as common shingles in the first prefix
@@ -61,15 +61,13 @@ def _read_sets(rows: DataFrame, size: int, percent: int | None) -> DataFrame:
     others = [c for c in rows.columns if c != "text"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column(batch.schema.get_field_index("text")), size))
-            n = [len(s) for s in sets]
+        for part in parts(batches):
+            sets = list(shingle_sets(part.column("text"), size))
             keys = [_set_key(s) for s in sets]
             kept = sets if percent is None else [
                 s[:len(s) - -(-percent * len(s) // 100) + 1 + int(MATCHED_SHARE * len(s))] for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(batch.schema.get_field_index(c)) for c in others] +
-                [pa.array(n, pa.int64()), pa.array([k[0] for k in keys], pa.int64()),
+                [*map(part.column, others), pa.array(map(len, sets), pa.int64()), pa.array([k[0] for k in keys], pa.int64()),
                  pa.array([k[1] for k in keys], pa.int64()), _arrays(kept)],
                 [*others, "n", "key1", "key2", "shingles"])
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.joins import broadcast_if_small
-from tidemark.llm.wordhash import blocks
+from tidemark.llm.wordhash import blocks, parts
 from tidemark.session import ship_package, stage_table
 
 #: Letters that a character is often written for.
@@ -288,7 +288,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                         ["feature", "toxic", "half", "n"])
             seen.clear()
 
-        for batch in batches:
+        for batch in parts(batches):
             for text, toxic, half in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 found = set()
                 for word in split_words(text, known):
@@ -314,7 +314,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         others = [_Weights(second, language, known), _Weights(first, language, known)]
-        for batch in batches:
+        for batch in parts(batches):
             rows = [others[half].describe(text) for text, half in
                     zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(rows, pa.list_(pa.float64()))], ["toxic", "inputs"])
@@ -325,13 +325,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return id and score (0 to 1, higher for likelier toxic) for every row; null and empty texts have no words."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)  # a fixed table, the most frequent words and the lexicon
+    ship_package(docs.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = _Weights(shared.value.lexicon, shared.value.language, shared.value.known)
-        fitted = shared.value.weights
+        weights = _Weights(model.lexicon, model.language, model.known)
+        fitted = model.weights
         for batch in batches:
             inputs = np.array([weights.describe(text.as_py()) for text in batch.column(1)]).reshape(-1, len(fitted))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-inputs @ fitted)), pa.float64())],
@@ -344,14 +342,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, below: float, text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, that score less than ``below``; each text goes to Python once."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    shared, at = spark.sparkContext.broadcast(model), docs.columns.index(text_col)
+    ship_package(docs.sparkSession)
+    at = docs.columns.index(text_col)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = _Weights(shared.value.lexicon, shared.value.language, shared.value.known)
-        for batch in batches:
-            inputs = np.array([weights.describe(text.as_py()) for text in batch.column(at)]).reshape(-1, len(shared.value.weights))
-            yield batch.filter(pa.array(1 / (1 + np.exp(-inputs @ shared.value.weights)) < below))
+        weights = _Weights(model.lexicon, model.language, model.known)
+        for batch in parts(batches):
+            inputs = np.array([weights.describe(text.as_py()) for text in batch.column(at)]).reshape(-1, len(model.weights))
+            yield batch.filter(pa.array(1 / (1 + np.exp(-inputs @ model.weights)) < below))
 
     return docs.mapInArrow(clean, docs.schema)
