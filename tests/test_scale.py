@@ -5,7 +5,10 @@ import re
 
 from tidemark.operators import timeseries
 from tidemark.operators.observations import leading_indicators
+from tidemark.plans import panels
+from tidemark.schemas import TABLE_SCHEMAS
 from tidemark.sources.stores import CurrentStore
+from tidemark.sources.tables import read_table
 
 
 def shuffled_by(df, capsys) -> list[str]:
@@ -44,3 +47,25 @@ def test_first_rows_of_a_store_are_dealt_once(spark, scratch, capsys, monkeypatc
                                              "requested_at timestamp"))
     assert shuffles == {"vintages": [], "current": []}
     assert sorted((r["series_id"], r["value"]) for r in store.current().collect()) == [("A", 1.0), ("A", 2.0), ("B", 1.0), ("B", 2.0)]
+
+
+def test_observations_are_merged_in_parts_of_bounded_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(timeseries, "ROWS_PER_TASK", 10)
+    now, day = dt.datetime(2024, 1, 1), dt.date(2020, 1, 1)
+    made = {"observations": [dict(batch_id=1, series_id="A", obs_date=day + dt.timedelta(days=i), value=str(i), loaded_at=now)
+                             for i in range(400)],
+            "fetch_batches": [dict(batch_id=1, requested_at=now)], "series_catalog": [dict(series_id="A", panel="p")]}
+    for name, rows in made.items():
+        schema = TABLE_SCHEMAS[name]
+        df = spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+        df.repartition(40 if name == "observations" else 1).write.parquet(f"{scratch}/{name}.parquet")
+    stage, parts = panels.stage_table, lambda: read_table(spark, scratch, "observations").rdd.getNumPartitions()
+    before, within = parts(), []
+
+    def watched(df, name):
+        within.append(parts())
+        return stage(df, name)
+
+    monkeypatch.setattr(panels, "stage_table", watched)
+    assert panels.aligned_panels(spark, scratch).count() == 400
+    assert within == [40] and parts() == before < 40
