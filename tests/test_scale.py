@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 from tidemark.operators import timeseries
+from tidemark.operators.analytics import year_over_year
 from tidemark.operators.observations import leading_indicators
 from tidemark.plans import panels
 from tidemark.schemas import TABLE_SCHEMAS
@@ -69,3 +70,10 @@ def test_observations_are_merged_in_parts_of_bounded_rows(spark, scratch, monkey
     monkeypatch.setattr(panels, "stage_table", watched)
     assert panels.aligned_panels(spark, scratch).count() == 400
     assert within == [40] and parts() == before < 40
+
+
+def test_values_a_year_earlier_are_not_collected(spark, capsys):
+    daily = spark.createDataFrame([("p", "A", dt.date(2020, 1, 1), 1.0)], "panel string, series_id string, date date, value double")
+    capsys.readouterr()
+    year_over_year(daily).explain()
+    assert "collect_list" not in capsys.readouterr().out

@@ -161,14 +161,13 @@ def year_over_year(daily: DataFrame, keys=KEYS, time: str = "date") -> DataFrame
 
     Adds ``prior_value`` (NULL before the series' first year), ``change`` and
     ``pct_change`` (NULL when the prior value is NULL or zero).  The date a
-    year earlier is 365 or 366 days back, so a two-row range frame per series
-    holds it; no self-join is needed, and the window reuses the panel's
-    partitioning by series.
+    year earlier is 365 or 366 days back, so two range frames of one day each
+    hold it; no self-join is needed, and both share one sort by series.
     """
-    year_back = Window.partitionBy(*keys).orderBy(F.unix_date(time)).rangeBetween(-366, -365)
-    candidates = F.collect_list(F.struct(F.col(time).alias("d"), F.col("value").alias("v"))).over(year_back)
-    target = months_ago(F.col(time), 12)
-    prior = F.try_element_at(F.filter(candidates, lambda x: x["d"] == target), F.lit(1))["v"]
+    series = Window.partitionBy(*keys).orderBy(F.unix_date(time))
+    back = F.date_diff(time, months_ago(F.col(time), 12))
+    prior = F.when(back == 365, F.first("value").over(series.rangeBetween(-365, -365))).when(
+        back == 366, F.first("value").over(series.rangeBetween(-366, -366)))
     return (daily.withColumn("prior_value", prior)
             .withColumn("change", F.col("value") - F.col("prior_value"))
             .withColumn("pct_change", F.when(F.col("prior_value") != 0,
