@@ -4,6 +4,8 @@ import collections
 import hashlib
 import random
 import re
+import resource
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from tidemark.llm.lines import drop_common_lines
 from tidemark.llm.neardup import PrefixIndex, near_duplicates
 from tidemark.llm.sharding import assign_shards, write_shards
 from tidemark.llm.substrings import SuffixAutomaton, drop_repeated_spans
-from tidemark.llm.wordhash import blocks, parts
+from tidemark.llm.wordhash import blocks, parts, returns_memory
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 ODD = [None, "", " ", "\n\n", "one", "a b", "É é x", "same text twice here", "same text twice here"]
@@ -191,3 +193,22 @@ def test_batches_are_read_in_small_parts_without_copies():
     assert {p.column(0).buffers()[2].address for p in found} == {texts.buffers()[2].address}
     read = [bytes(data[a:b]).decode() for p in found for _, _, data, ends in blocks(p.column(0)) for a, b in zip(ends, ends[1:])]
     assert read == [text or "" for text in texts.to_pylist()]
+
+
+def test_memory_of_a_task_goes_back_to_the_system():
+    resident = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * resource.getpagesize() >> 20
+
+    def task(batches):
+        large, pins = [], []
+        for i in range(60_000):  # what is kept between them stops the C library from giving the rest back by itself
+            large.append(b"x" * (2_000 + i % 2))
+            if i % 100 == 0:
+                pins.append(b"x" * (2_000 + i % 2))
+        kept.append(pins)
+        yield from batches
+
+    kept, batch = [], pa.record_batch({"text": ["a"]})
+    assert list(task([batch])) == [batch]
+    before = resident()
+    assert list(returns_memory(task)([batch])) == [batch]
+    assert resident() < before - 50

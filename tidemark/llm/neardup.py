@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.joins import broadcast_if_small
-from tidemark.llm.wordhash import blocks, gram_hashes, mix, parts, span_hashes, word_hashes
+from tidemark.llm.wordhash import blocks, gram_hashes, mix, parts, returns_memory, span_hashes, word_hashes
 from tidemark.session import ship_package, stage_table
 
 MATCHED_SHARE = 0.1  # of a document's size, required as common shingles in the first prefix
@@ -60,6 +60,7 @@ def _read_sets(rows: DataFrame, size: int, percent: int | None) -> DataFrame:
     """Add each text's set: n, key1, key2 and shingles, either all of them or the first prefix for ``percent``."""
     others = [c for c in rows.columns if c != "text"]
 
+    @returns_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
             sets = list(shingle_sets(part.column("text"), size))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.joins import broadcast_if_small
-from tidemark.llm.wordhash import blocks, parts
+from tidemark.llm.wordhash import blocks, parts, returns_memory
 from tidemark.session import ship_package, stage_table
 
 #: Letters that a character is often written for.
@@ -46,6 +46,7 @@ THRICE = re.compile(r"(.)\1\1")
 
 def count_letters(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """How often each run of three symbols occurs in all texts; the sums are at most SYMBOLS**3 numbers."""
+    @returns_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS ** 3, np.int64)
         for batch in batches:
@@ -275,6 +276,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         F.lower("text"), r"[^\p{L}]+"))).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
         .groupBy("word").count().orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect()])
 
+    @returns_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple[int, int], Counter] = {}
         spelling: dict[str, list[str]] = {}
@@ -312,6 +314,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                 _weight(t0 + t1, c0 + c1, totals(0, 1)).alias("all")).where("coalesce(first, second, all) IS NOT NULL").collect()
     first, second, lexicon = ({r["feature"]: r[part] for r in weights if r[part] is not None} for part in ("first", "second", "all"))
 
+    @returns_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         others = [_Weights(second, language, known), _Weights(first, language, known)]
         for batch in parts(batches):
@@ -327,6 +330,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """Return id and score (0 to 1, higher for likelier toxic) for every row; null and empty texts have no words."""
     ship_package(docs.sparkSession)
 
+    @returns_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = _Weights(model.lexicon, model.language, model.known)
         fitted = model.weights
@@ -345,6 +349,7 @@ def keep_clean(docs: DataFrame, model: ToxicityModel, below: float, text_col: st
     ship_package(docs.sparkSession)
     at = docs.columns.index(text_col)
 
+    @returns_memory
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = _Weights(model.lexicon, model.language, model.known)
         for batch in parts(batches):

@@ -7,7 +7,9 @@ Equal strings always get equal hashes; different ones collide with a probability
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +74,22 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int
         row = end
 
 
+def returns_memory(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """Make a task on Arrow batches give freed memory back to the system at its end.
+
+    Python workers live on for later tasks and stages.  Arrow and the GNU C library otherwise keep for them what a task
+    with large dictionaries needed, and the executor has that much less.
+    """
+    @functools.wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+    return run
+
+
 def parts(batches: Iterator[pa.RecordBatch], rows: int = PART_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, so that what is made of one takes little memory; the texts are not copied."""
     for batch in batches:
