@@ -72,6 +72,32 @@ def test_observations_are_merged_in_parts_of_bounded_rows(spark, scratch, monkey
     assert within == [40] and parts() == before < 40
 
 
+def test_later_rows_of_a_store_meet_stored_ones_in_one_shuffle(spark, scratch, capsys, monkeypatch):
+    append, shuffles = CurrentStore._append, []
+
+    def watched(self, rows, table):
+        if table == "current":
+            shuffles.append(shuffled_by(rows, capsys))
+        append(self, rows, table)
+
+    monkeypatch.setattr(CurrentStore, "_append", watched)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        store = CurrentStore(spark, f"{scratch}/store")
+        for batch in (2, 1, 3):
+            rows = [(batch, s, dt.date(2020, 1, d), batch + d / 10, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, batch))
+                    for s in "AB" for d in range(batch, 5)]
+            store.upsert(spark.createDataFrame(rows, "batch_id long, series_id string, obs_date date, value double, "
+                                                     "loaded_at timestamp, requested_at timestamp"))
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(shuffles) == 3 and not [keys for found in shuffles for keys in found if "batch_id" in keys]
+    found = {(r["series_id"], r["obs_date"].day): (r["value"], r["n_vintages"]) for r in store.current().collect()}
+    assert found == {(s, d): v for s in "AB" for d, v in {1: (1.1, 1), 2: (2.2, 2), 3: (3.3, 3), 4: (3.4, 3)}.items()}
+
+
 def test_values_a_year_earlier_are_not_collected(spark, capsys):
     daily = spark.createDataFrame([("p", "A", dt.date(2020, 1, 1), 1.0)], "panel string, series_id string, date date, value double")
     capsys.readouterr()
