@@ -68,6 +68,15 @@ def test_only_near_years_are_stored_again(spark, scratch):
     assert same(days(store), whole(spark, rows + revised)[1])
 
 
+def test_files_and_rows_of_a_store_follow_its_series(spark, scratch):
+    rows = [(f"p{p}", f"S{p}", dt.date(2010, 1, 1) + dt.timedelta(300 * k), float(k), 1, dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 1))
+            for p in range(30) for k in range(3)]
+    store = PanelStore(spark, scratch + "/store")
+    store.refresh(spark.createDataFrame(rows, SCHEMA))
+    assert all(len(store._read(table).inputFiles()) < 30 for table in ("inputs", "daily"))
+    assert store._read("daily").count() == 30 * 2 and store.daily().count() == 30 * 601
+
+
 class Stopping(PanelStore):
     """Stops after the days of panel b are written and before they are entered."""
 
