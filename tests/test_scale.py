@@ -34,6 +34,13 @@ def test_frames_are_spread_by_their_rows(spark, monkeypatch):
     assert aligned.rdd.getNumPartitions() > 40
 
 
+def test_tasks_of_a_large_frame_stay_small(spark):
+    day = dt.date(2000, 1, 1)
+    rows = [("p", "S0", day + dt.timedelta(days=d), 1.0) for d in range(10_000)] + [("p", f"S{s}", day, 1.0) for s in range(1, 300)]
+    aligned = timeseries.align_series(spark.createDataFrame(rows, "panel string, series_id string, obs_date date, value double"))
+    assert aligned.rdd.getNumPartitions() > 4  # three million rows
+
+
 def test_first_rows_of_a_store_are_dealt_once(spark, scratch, capsys, monkeypatch):
     append, shuffles = CurrentStore._append, {}
 
